@@ -26,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "callscope", **conf
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -59,3 +60,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name``."""
     return os.path.join(shared_dir(spark), "callscope", name, uuid.uuid4().hex)
+
+
+def spread(df, spark: SparkSession | None = None):
+    """Round-robin repartition a DataFrame that has fewer partitions than the
+    cluster has cores, so CPU-heavy row work uses every core.  Inputs read
+    from many files already have enough partitions and pass through."""
+    spark = spark or df.sparkSession
+    try:
+        have = df.rdd.getNumPartitions()
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect: leave partitioning to the planner
+        return df
+    return df.repartition(cores) if have < cores else df
