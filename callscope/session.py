@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "callscope", **conf
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():
