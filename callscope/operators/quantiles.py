@@ -48,8 +48,8 @@ def exact_quantiles(df: DataFrame, value: str, probs, groups=(), grid: int = GRI
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("n") - 1)
         for side, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            j_lo = F.floor((r / F.col("n") - margin) * grid) - 1
-            j_hi = F.ceil(((r + 1) / F.col("n") + margin) * grid) + 1
+            j_lo = F.floor((F.try_divide(r, F.col("n")) - margin) * grid) - 1
+            j_hi = F.ceil((F.try_divide(r + 1, F.col("n")) + margin) * grid) + 1
             targets.append(F.struct(
                 F.lit(f"{i}{side}").alias("tid"),
                 r.cast("long").alias("r"),
