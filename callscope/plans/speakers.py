@@ -9,6 +9,7 @@ from callscope.config import DEFAULT_CONFIG
 from callscope.operators import quantiles as Q
 from callscope.operators import speakers as SP
 from callscope.plans.common import calls, themed_calls, utterances
+from callscope.session import materialize
 from callscope.sources.tables import read_table
 
 
@@ -32,7 +33,7 @@ def talk_time_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_talk_share(spark: SparkSession, root: str) -> DataFrame:
-    return Q.describe(talk_time_balance(spark, root), "staff_share")
+    return Q.describe(materialize(talk_time_balance(spark, root).select("staff_share")), "staff_share")
 
 
 def approx_talk_share_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -75,3 +75,14 @@ def spread(df, spark: SparkSession | None = None):
     except Exception:  # Spark Connect: leave partitioning to the planner
         return df
     return df.repartition(cores) if have < cores else df
+
+
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    checkpoint folder and continue from it.  This cuts lineage, so branches
+    that reuse it do not recompute its plan, and unlike RDD checkpoints the
+    data is columnar and compressed."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
