@@ -93,18 +93,18 @@ def _derive(joined: DataFrame, config: CallConfig) -> DataFrame:
     return out.select(*CALL_COLUMNS)
 
 
-def pair_folders(info: DataFrame, summaries: DataFrame, config: CallConfig = DEFAULT_CONFIG):
-    """One full outer join that yields both the calls and the unpaired folders.
-
-    Returns ``(calls, quarantine)``; quarantine has folder_id and reason
-    ('missing_summary' or 'missing_info').  Both come from the same join, so
-    a caller that persists it pays for a single shuffle.
-    """
+def pair_folders_joined(info: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Full outer join of call info and summaries with presence markers."""
     i = info.select("folder_id", "title", "start_time", "duration", "all_emails",
                     F.lit(True).alias("_has_info"))
     s = summaries.select("folder_id", "summary", "topics", "action_items", "overall_sentiment",
                          "sentiment_score", "key_moments", F.lit(True).alias("_has_summary"))
-    joined = i.join(s, "folder_id", "full")
+    return i.join(s, "folder_id", "full")
+
+
+def split_paired(joined: DataFrame, config: CallConfig = DEFAULT_CONFIG):
+    """``(calls, quarantine)`` from ``pair_folders_joined``; quarantine has
+    folder_id and reason ('missing_summary' or 'missing_info')."""
     paired = joined.filter(F.col("_has_info") & F.col("_has_summary"))
     quarantine = joined.filter(F.col("_has_info").isNull() | F.col("_has_summary").isNull()).select(
         "folder_id",
@@ -113,6 +113,11 @@ def pair_folders(info: DataFrame, summaries: DataFrame, config: CallConfig = DEF
     return _derive(paired, config), quarantine
 
 
+def pair_folders(info: DataFrame, summaries: DataFrame, config: CallConfig = DEFAULT_CONFIG):
+    """One full outer join that yields both the calls and the unpaired folders."""
+    return split_paired(pair_folders_joined(info, summaries), config)
+
+
 def add_theme(calls: DataFrame, config: CallConfig = DEFAULT_CONFIG, rules: ThemeRules = DEFAULT_RULES) -> DataFrame:
     """Adds the business theme column to a call table."""
     return calls.withColumn("theme", theme("title", "topics", config, rules))

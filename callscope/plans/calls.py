@@ -21,12 +21,20 @@ def write_call_table(info: DataFrame, summaries: DataFrame, out_dir: str, config
     """Write the call table and the quarantine of unpaired folders under ``out_dir``.
 
     Returns the two output paths.  Both outputs are filters of one full
-    outer join on the folder key.
+    outer join on the folder key, which is persisted (memory, spilling to
+    disk) for the two writes so the join runs once; lost cached blocks are
+    recomputed from the scans.
     """
-    joined_calls, quarantine = CL.pair_folders(info, summaries, config)
-    paths = {"calls": os.path.join(out_dir, "calls"), "quarantine": os.path.join(out_dir, "quarantine")}
-    joined_calls.write.mode("errorifexists").parquet(paths["calls"])
-    quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
+    from pyspark import StorageLevel
+
+    joined = CL.pair_folders_joined(info, summaries).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        joined_calls, quarantine = CL.split_paired(joined, config)
+        paths = {"calls": os.path.join(out_dir, "calls"), "quarantine": os.path.join(out_dir, "quarantine")}
+        joined_calls.write.mode("errorifexists").parquet(paths["calls"])
+        quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
+    finally:
+        joined.unpersist()
     return paths
 
 

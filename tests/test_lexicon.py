@@ -59,3 +59,19 @@ def test_agreement_and_correlation(spark):
     assert r.n_pairs == 3 and r.pearson_r == pytest.approx(0.9933992677987828)
     const = spark.createDataFrame([(1.0, 2.0), (1.0, 4.0)], "x double, y double")
     assert LX.pearson(const, "x", "y").collect()[0].pearson_r is None
+
+
+def test_map_and_join_paths_agree_on_corpus(spark, data_dir):
+    import os
+
+    from callscope.sources.tables import read_table
+
+    root = os.path.join(data_dir, "odd")
+    u = read_table(spark, root, "utterances").select("folder_id", "idx", "sentence")
+    lex = read_table(spark, root, "valence_lexicon")
+    by_map = LX.score_sentences(u, lex, max_map_tokens=10_000)
+    by_join = LX.score_sentences(u, lex, max_map_tokens=0)
+    cols = ["folder_id", "idx", "sentence", "lexicon_score", "lexicon_label"]
+    a = by_map.select(*cols).exceptAll(by_join.select(*cols)).count()
+    b = by_join.select(*cols).exceptAll(by_map.select(*cols)).count()
+    assert by_map.count() == by_join.count() == u.count() and a == 0 and b == 0
