@@ -187,3 +187,21 @@ SELECT (SELECT count(*) FROM calls) AS n_calls,
        (SELECT count(*) FROM utterances) AS n_sentences,
        (SELECT count(*) FROM attendance) AS n_attendance_events,
        (SELECT count(DISTINCT speaker_name) FROM utterances) AS n_speakers"""
+
+THEME_EXAMPLES = f"""WITH {THEMED_CTE},
+ex AS (SELECT theme, count(*) AS n_calls,
+              arg_min(struct_pack(meeting_id := meeting_id, start_time := start_time, call_type := call_type,
+                                  title := title, topics := topics, summary := summary),
+                      struct_pack(a := start_time IS NULL, b := start_time, c := meeting_id)) AS e
+       FROM themed GROUP BY theme)
+SELECT theme, n_calls, e.meeting_id, e.start_time, e.call_type, e.title, e.topics,
+       substring(coalesce(e.summary, ''), 1, 220) AS summary_excerpt
+FROM ex"""
+
+TOPIC_KEYWORD_BASELINE = f"""WITH {THEMED_CTE},
+f AS (SELECT theme, len(list_filter(topics, lambda t: contains(lower(t), 'outage') OR contains(lower(t), 'incident'))) > 0 AS naive
+      FROM themed)
+SELECT theme, count(*) AS n_calls, sum(naive::BIGINT) AS n_naive_incident,
+       {rounded('sum(naive::BIGINT) / count(*)', 3)} AS naive_share,
+       theme = 'Incident & Outage Management' AS rule_incident
+FROM f GROUP BY theme"""

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the record jobs; see ``calls_sql``."""
 
+from callscope.plans.calls_sql import THEMED_CTE
+
 LOAD_SENTENCES = """SELECT folder_id AS meeting_id, idx AS "index", speaker_name, sentence, sentiment_type,
        "time", end_time, average_confidence AS confidence FROM utterances"""
 
@@ -47,3 +49,37 @@ owners AS (
     FROM items WHERE contains(item, ':')),
 per AS (SELECT folder_id, unnest(os) AS owner FROM owners)
 SELECT owner, count(*) AS n_items, count(DISTINCT folder_id) AS n_calls FROM per GROUP BY owner"""
+
+FOLLOW_UP_RATE = """WITH i AS (SELECT i.folder_id, i.start_time,
+                  list_min(list_filter(list_sort(list_distinct(list_transform(coalesce(i.all_emails, []),
+                      lambda e: lower(string_split(e, '@')[-1])))), lambda d: d <> 'vendor.example')) AS customer_domain,
+                  len(coalesce(s.action_items, [])) AS k
+           FROM meeting_info i JOIN call_summaries s ON i.folder_id = s.folder_id),
+a AS (SELECT * FROM i WHERE customer_domain IS NOT NULL AND start_time IS NOT NULL),
+l AS (SELECT customer_domain, max(start_time) AS last_start, count(*) AS n_calls FROM a GROUP BY customer_domain)
+SELECT a.customer_domain, l.n_calls, sum(a.k) AS n_action_items,
+       sum(CASE WHEN a.start_time < l.last_start THEN a.k ELSE 0 END) AS n_followed_up,
+       CASE WHEN sum(a.k) > 0 THEN floor(sum(CASE WHEN a.start_time < l.last_start THEN a.k ELSE 0 END) / sum(a.k) * 1000.0 + 0.5) / 1000.0 END AS follow_up_rate
+FROM a JOIN l ON a.customer_domain = l.customer_domain GROUP BY a.customer_domain, l.n_calls"""
+
+NEXT_BEST_ACTION = f"""WITH {THEMED_CTE}
+SELECT meeting_id, customer_domain, call_type, theme, sentiment_score,
+       CASE WHEN n_churn_signals > 0 AND sentiment_score < 3 THEN 'retention_escalation'
+            WHEN n_churn_signals > 0 THEN 'retention_check_in'
+            WHEN theme = 'Incident & Outage Management' OR n_technical_issues > 0 THEN 'engineering_follow_up'
+            WHEN theme = 'Billing & Account Issues' THEN 'billing_review'
+            WHEN theme = 'Product Feedback & Feature Requests' THEN 'share_roadmap_update'
+            WHEN theme = 'Commercial: Renewal & Retention' AND sentiment_score < 3 THEN 'renewal_risk_review'
+            WHEN sentiment_score >= 4 AND n_positive_pivots > 0 THEN 'expansion_conversation'
+            WHEN sentiment_score < 3 THEN 'check_in_call'
+            ELSE 'routine_follow_up' END AS next_action,
+       CASE WHEN n_churn_signals > 0 AND sentiment_score < 3 THEN 'churn signals on a cold call'
+            WHEN n_churn_signals > 0 THEN 'churn signals'
+            WHEN theme = 'Incident & Outage Management' OR n_technical_issues > 0 THEN 'incident theme or technical issues'
+            WHEN theme = 'Billing & Account Issues' THEN 'billing theme'
+            WHEN theme = 'Product Feedback & Feature Requests' THEN 'feature feedback'
+            WHEN theme = 'Commercial: Renewal & Retention' AND sentiment_score < 3 THEN 'cold commercial call'
+            WHEN sentiment_score >= 4 AND n_positive_pivots > 0 THEN 'warm call with positive pivots'
+            WHEN sentiment_score < 3 THEN 'low sentiment'
+            ELSE 'no risk signal' END AS reason
+FROM themed"""
