@@ -27,14 +27,19 @@ def speaker_seconds(sentences: DataFrame, start: str = "time", end: str = "end_t
 
 def staff_speakers(per_speaker: DataFrame, calls: DataFrame) -> DataFrame:
     """Names heard on calls of at least two distinct customer domains, or on
-    any internal call.  Only calls in ``calls`` count; null names never do."""
-    c = calls.select("meeting_id", "customer_domain", "call_type")
+    any internal call.  Only calls in ``calls`` count; null names never do.
+
+    Two hash aggregations: first per (speaker, customer domain), which
+    spreads a very busy speaker over their accounts, then per speaker over
+    those few rows.
+    """
+    c = calls.select("meeting_id", "customer_domain", (F.col("call_type") == "internal").cast("int").alias("_int"))
     heard = per_speaker.filter(F.col("speaker_name").isNotNull()).select("meeting_id", "speaker_name").join(
         c, "meeting_id", "inner")
-    return (heard.groupBy("speaker_name").agg(
-        F.min("customer_domain").alias("_lo"), F.max("customer_domain").alias("_hi"),
-        F.max((F.col("call_type") == "internal").cast("int")).alias("_internal"))
-        .filter((F.col("_lo") != F.col("_hi")) | (F.col("_internal") == 1))
+    per_domain = heard.groupBy("speaker_name", "customer_domain").agg(F.max("_int").alias("_int"))
+    return (per_domain.groupBy("speaker_name").agg(
+        F.count("customer_domain").alias("_n_domains"), F.max("_int").alias("_internal"))
+        .filter((F.col("_n_domains") >= 2) | (F.col("_internal") == 1))
         .select("speaker_name"))
 
 
