@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import duration_seconds
+from callscope.functions.columns import duration_seconds, strip_outer
 
 
 def speaker_seconds(sentences: DataFrame, start: str = "time", end: str = "end_time",
@@ -139,3 +139,37 @@ def approx_distinct_speakers(sentences: DataFrame, calls: DataFrame, lg_config_k
     overall = typed.agg(F.hll_union_agg("_s").alias("_u")).select(F.lit(None).cast("string").alias("call_type"), "_u")
     return by_type.unionByName(overall).select(
         "call_type", F.hll_sketch_estimate("_u").alias("n_speakers_approx"))
+
+
+def speaker_map_coverage(sentences: DataFrame, speaker_meta: DataFrame) -> DataFrame:
+    """Per call with a transcript: how many distinct transcript speakers the
+    call's speaker map names, and which ones it misses.
+
+    Names are compared with outer white space removed and case folded, so
+    spelling variants of a mapped name count as mapped; ``unmapped`` lists the
+    missing names as folded, sorted.  Sentences are first reduced to distinct
+    (call, name) pairs (map-side combined), so a very busy speaker is one row
+    per call before the join with the exploded speaker maps.
+    """
+    spoken = (sentences.filter(F.col("speaker_name").isNotNull())
+              .select(F.col("folder_id").alias("meeting_id"), _fold(F.col("speaker_name")).alias("name"))
+              .distinct())
+    mapped = (speaker_meta.select(F.col("folder_id").alias("meeting_id"),
+                                  F.explode(F.map_values("speakers")).alias("name"))
+              .filter(F.col("name").isNotNull())
+              .select("meeting_id", _fold(F.col("name")).alias("name"), F.lit(True).alias("_mapped"))
+              .distinct())
+    has_map = speaker_meta.select(F.col("folder_id").alias("meeting_id"), F.lit(True).alias("has_speaker_map"))
+    per_call = (spoken.join(mapped, ["meeting_id", "name"], "left")
+                .groupBy("meeting_id")
+                .agg(F.count(F.lit(1)).alias("n_speakers"),
+                     F.count("_mapped").alias("n_mapped"),
+                     F.array_sort(F.collect_list(F.when(F.col("_mapped").isNull(), F.col("name")))).alias("unmapped")))
+    return (per_call.join(has_map, "meeting_id", "left")
+            .select("meeting_id", F.coalesce("has_speaker_map", F.lit(False)).alias("has_speaker_map"),
+                    "n_speakers", "n_mapped", (F.col("n_mapped") / F.col("n_speakers")).alias("coverage"),
+                    "unmapped"))
+
+
+def _fold(name):
+    return F.lower(strip_outer(name))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import actions as AC
+from callscope.operators import attendance as AT
 from callscope.operators import calls as CL
 from callscope.operators import quality as QY
 from callscope.plans.common import calls, themed_calls
@@ -78,3 +79,8 @@ def follow_up_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def next_best_action(spark: SparkSession, root: str) -> DataFrame:
     return AC.next_best_action(themed_calls(spark, root))
+
+
+def attendance_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Per call and participant: presence intervals and time present."""
+    return AT.attendance_presence(read_table(spark, root, "attendance"))

@@ -83,3 +83,34 @@ SELECT meeting_id, customer_domain, call_type, theme, sentiment_score,
             WHEN sentiment_score < 3 THEN 'low sentiment'
             ELSE 'no risk signal' END AS reason
 FROM themed"""
+
+# Presence intervals per (call, participant): de-duplicated events in time
+# order (leave before join at the same instant); a join after a leave (or
+# first) opens an interval, the next leave closes it; an interval open at
+# the end closes at the call's last event.
+ATTENDANCE_PRESENCE = """WITH ev AS (
+  SELECT DISTINCT folder_id AS meeting_id, participant_name, "time", type, "timestamp"
+  FROM attendance
+  WHERE participant_name IS NOT NULL AND "time" IS NOT NULL AND type IN ('Join', 'Leave')),
+o AS (
+  SELECT *, lag(type) OVER w AS prev FROM ev
+  WINDOW w AS (PARTITION BY meeting_id, participant_name
+               ORDER BY "time", CASE WHEN type = 'Leave' THEN 0 ELSE 1 END, "timestamp" NULLS LAST)),
+n AS (
+  SELECT *, sum(CASE WHEN type = 'Join' AND (prev IS NULL OR prev = 'Leave') THEN 1 ELSE 0 END)
+            OVER (PARTITION BY meeting_id, participant_name
+                  ORDER BY "time", CASE WHEN type = 'Leave' THEN 0 ELSE 1 END, "timestamp" NULLS LAST
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS iv
+  FROM o),
+intervals AS (
+  SELECT meeting_id, participant_name, iv, min("time") AS s, min(CASE WHEN type = 'Leave' THEN "time" END) AS e
+  FROM n WHERE iv > 0 GROUP BY ALL),
+last_event AS (SELECT folder_id AS meeting_id, max("time") AS last_event FROM attendance GROUP BY folder_id),
+per AS (
+  SELECT i.meeting_id, i.participant_name, count(*) AS n_intervals, min(s) AS first_join, max(e) AS last_leave,
+         sum(CASE WHEN e IS NULL THEN greatest(l.last_event - s, 0) ELSE greatest(e - s, 0) END) AS seconds_present,
+         bool_or(e IS NULL) AS present_at_end
+  FROM intervals i LEFT JOIN last_event l ON i.meeting_id = l.meeting_id GROUP BY ALL)
+SELECT meeting_id, participant_name, n_intervals, first_join, last_leave, seconds_present,
+       round(seconds_present / 60.0, 2) AS minutes_present, present_at_end
+FROM per"""

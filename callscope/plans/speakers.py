@@ -73,3 +73,8 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
                          .alias("n_outliers"))
     return box.join(outliers, "call_type", "inner").select(
         "call_type", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
+
+
+def speaker_meta_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per call: share of its transcript speakers named in its speaker map."""
+    return SP.speaker_map_coverage(utterances(spark, root), read_table(spark, root, "speaker_meta"))

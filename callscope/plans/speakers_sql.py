@@ -86,3 +86,21 @@ SENTIMENT_LABEL = """SELECT folder_id, idx, average_confidence * 2 - 1 AS score,
             WHEN average_confidence * 2 - 1 > -0.05 AND average_confidence * 2 - 1 <= 0.05 THEN 'neutral'
             WHEN average_confidence * 2 - 1 > 0.05 AND average_confidence * 2 - 1 <= 1.01 THEN 'positive' END AS label
 FROM utterances"""
+
+# Distinct transcript speakers per call (outer white space removed, case
+# folded) against the names in the call's speaker map.
+SPEAKER_META_COVERAGE = r"""WITH spoken AS (
+  SELECT DISTINCT folder_id AS meeting_id,
+         lower(regexp_replace(speaker_name, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) AS name
+  FROM utterances WHERE speaker_name IS NOT NULL),
+mapped AS (
+  SELECT DISTINCT folder_id AS meeting_id,
+         lower(regexp_replace(v, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')) AS name
+  FROM (SELECT folder_id, unnest(map_values(speakers)) AS v FROM speaker_meta) WHERE v IS NOT NULL),
+per AS (
+  SELECT s.meeting_id, count(*) AS n_speakers, count(m.name) AS n_mapped,
+         list_sort(list(s.name) FILTER (WHERE m.name IS NULL)) AS unmapped
+  FROM spoken s LEFT JOIN mapped m ON s.meeting_id = m.meeting_id AND s.name = m.name GROUP BY s.meeting_id)
+SELECT p.meeting_id, sm.folder_id IS NOT NULL AS has_speaker_map, n_speakers, n_mapped,
+       n_mapped / n_speakers AS coverage, coalesce(unmapped, []) AS unmapped
+FROM per p LEFT JOIN speaker_meta sm ON p.meeting_id = sm.folder_id"""
