@@ -65,32 +65,45 @@ def build_calls(info: DataFrame, summaries: DataFrame, config: CallConfig = DEFA
     return _derive(joined, config)
 
 
-def _derive(joined: DataFrame, config: CallConfig) -> DataFrame:
+# Call-table columns derived from call info alone, and from the summary alone.
+INFO_DERIVED = ["title", "start_time", "duration_min", "n_participants", "n_domains", "customer_domain", "call_type"]
+SUMMARY_DERIVED = [c for c in CALL_COLUMNS if c != "meeting_id" and c not in INFO_DERIVED]
+
+
+def _with_info_columns(rows: DataFrame, config: CallConfig) -> DataFrame:
     domains = C.email_domains("all_emails")
-    moments = F.coalesce(F.col("key_moments"), F.array())
-    out = (
-        joined.withColumn("_domains", domains)
-        .select(
-            F.col("folder_id").alias("meeting_id"),
-            "title",
-            "start_time",
-            F.col("duration").alias("duration_min"),
-            F.coalesce(F.size("all_emails"), F.lit(0)).cast("int").alias("n_participants"),
-            F.size("_domains").cast("int").alias("n_domains"),
-            C.customer_domain("_domains", config).alias("customer_domain"),
-            "summary",
-            C.empty_if_null("topics").alias("topics"),
-            C.empty_if_null("action_items").alias("action_items"),
-            "overall_sentiment",
-            "sentiment_score",
-            moments.alias("key_moments"),
-        )
-        .withColumn("call_type", C.call_type("title", "n_domains", config))
-        .withColumn("n_key_moments", F.size("key_moments").cast("int"))
-    )
+    return (rows.withColumn("_domains", domains)
+            .withColumn("duration_min", F.col("duration"))
+            .withColumn("n_participants", F.coalesce(F.size("all_emails"), F.lit(0)).cast("int"))
+            .withColumn("n_domains", F.size("_domains").cast("int"))
+            .withColumn("customer_domain", C.customer_domain("_domains", config))
+            .withColumn("call_type", C.call_type("title", "n_domains", config))
+            .drop("_domains"))
+
+
+def _with_summary_columns(rows: DataFrame) -> DataFrame:
+    out = (rows.withColumn("topics", C.empty_if_null("topics"))
+           .withColumn("action_items", C.empty_if_null("action_items"))
+           .withColumn("key_moments", F.coalesce(F.col("key_moments"), F.array()))
+           .withColumn("n_key_moments", F.size("key_moments").cast("int")))
     for name, t in MOMENT_COUNTS.items():
         out = out.withColumn(name, C.count_moments("key_moments", t).cast("int"))
-    return out.select(*CALL_COLUMNS)
+    return out
+
+
+def info_side(info: DataFrame, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(folder_id, INFO_DERIVED...): the call-table columns a folder's call info fixes."""
+    return _with_info_columns(info, config).select("folder_id", *INFO_DERIVED)
+
+
+def summary_side(summaries: DataFrame) -> DataFrame:
+    """(folder_id, SUMMARY_DERIVED...): the call-table columns a folder's summary fixes."""
+    return _with_summary_columns(summaries).select("folder_id", *SUMMARY_DERIVED)
+
+
+def _derive(joined: DataFrame, config: CallConfig) -> DataFrame:
+    out = _with_summary_columns(_with_info_columns(joined, config))
+    return out.withColumnRenamed("folder_id", "meeting_id").select(*CALL_COLUMNS)
 
 
 def pair_folders_joined(info: DataFrame, summaries: DataFrame) -> DataFrame:

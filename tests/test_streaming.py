@@ -55,3 +55,21 @@ def test_ingest_restart_and_weekly(spark, data_dir, tmp_path):
         assert cur[k][0] == exp[k][0]
         assert (cur[k][1] is None and exp[k][1] is None) or abs(cur[k][1] - exp[k][1]) < 1e-9
     assert all(k[1].weekday() == 0 and k[1].hour == 0 for k in cur)
+
+
+def test_stream_full_call_table_equals_batch(spark, data_dir, tmp_path):
+    """Every call-table column survives the per-side packing, including
+    nested key moments and microsecond timestamps."""
+    root = os.path.join(data_dir, "odd")
+    info = read_table(spark, root, "meeting_info")
+    summ = read_table(spark, root, "call_summaries")
+    land_i, land_s = str(tmp_path / "in_info"), str(tmp_path / "in_summ")
+    _land(info, land_i)
+    _land(summ, land_s)
+    table = str(tmp_path / "calls")
+    ING.start_call_ingest(spark, land_i, land_s, table, str(tmp_path / "ck")).awaitTermination()
+    expected = build_calls(info, summ)
+    got = spark.read.parquet(table)
+    assert got.columns == expected.columns
+    assert got.count() == got.select("meeting_id").distinct().count()
+    assert _rows(got) == _rows(expected)
