@@ -56,19 +56,29 @@ def approx_distinct_speakers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Box-plot table of call sentiment score per call type."""
-    c = calls(spark, root).filter(F.col("sentiment_score").isNotNull())
+    """Box-plot table of call sentiment score per call type.
+
+    The quantile, whisker and outlier steps all read the scored calls, so the
+    two columns they need are written once and read back, instead of each
+    branch rebuilding the call table join.
+    """
+    c = materialize(calls(spark, root).filter(F.col("sentiment_score").isNotNull())
+                    .select("call_type", "sentiment_score"), "sentiment_distribution")
     q = Q.exact_quantiles(c, "sentiment_score", [0.25, 0.5, 0.75], ["call_type"]).select(
         "call_type", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = q.withColumn("iqr", F.col("q3") - F.col("q1")).select(
         "call_type", "n", "q1", "median", "q3",
         (F.col("q1") - 1.5 * F.col("iqr")).alias("_lf"), (F.col("q3") + 1.5 * F.col("iqr")).alias("_hf"))
     s = F.col("sentiment_score")
-    whiskers = c.join(fences.select("call_type", "_lf", "_hf"), "call_type", "inner").groupBy("call_type").agg(
+    # Fences and boxes have one row per call type (three at most), so they are
+    # broadcast: a shuffle join keyed by call type would put all calls into
+    # three tasks.
+    whiskers = c.join(F.broadcast(fences.select("call_type", "_lf", "_hf")), "call_type", "inner").groupBy(
+        "call_type").agg(
         F.min(F.when(s >= F.col("_lf"), s)).alias("whisker_low"),
         F.max(F.when(s <= F.col("_hf"), s)).alias("whisker_high"))
     box = fences.join(whiskers, "call_type", "inner")
-    outliers = c.join(box.select("call_type", "whisker_low", "whisker_high"), "call_type", "inner").groupBy(
+    outliers = c.join(F.broadcast(box.select("call_type", "whisker_low", "whisker_high")), "call_type", "inner").groupBy(
         "call_type").agg(F.sum(((s < F.col("whisker_low")) | (s > F.col("whisker_high"))).cast("long"))
                          .alias("n_outliers"))
     return box.join(outliers, "call_type", "inner").select(
