@@ -27,8 +27,10 @@ table is the latest row per key.
 from __future__ import annotations
 
 import os
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,10 @@ from callscope.sources.schemas import CALL_SUMMARIES, MEETING_INFO
 
 STREAM_CALL_COLUMNS = ["meeting_id", "call_type", "customer_domain", "start_time", "sentiment_score"]
 
+# The state function below runs in Python workers; shipping this module's
+# functions by value means workers need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder of files, or over one file given by path."""

@@ -73,3 +73,19 @@ def test_stream_full_call_table_equals_batch(spark, data_dir, tmp_path):
     assert got.columns == expected.columns
     assert got.count() == got.select("meeting_id").distinct().count()
     assert _rows(got) == _rows(expected)
+
+
+def test_state_function_needs_no_package_on_workers(tmp_path):
+    """Workers that cannot import this package can still load the pairing function."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    blob = cloudpickle.dumps(ING.pair_parts)
+    code = "import pickle, sys; f = pickle.loads(sys.stdin.buffer.read()); print(f.__name__)"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", code], input=blob, cwd=tmp_path, env=env, capture_output=True,
+                         timeout=120)
+    assert run.returncode == 0, run.stderr.decode()[-500:]
+    assert run.stdout.strip() == b"pair_parts"
