@@ -75,3 +75,10 @@ def test_map_and_join_paths_agree_on_corpus(spark, data_dir):
     a = by_map.select(*cols).exceptAll(by_join.select(*cols)).count()
     b = by_join.select(*cols).exceptAll(by_map.select(*cols)).count()
     assert by_map.count() == by_join.count() == u.count() and a == 0 and b == 0
+
+
+def test_empty_lexicon_scores_zero(spark):
+    sentences = spark.createDataFrame([("a", "Great day!"), ("b", None)], "id string, sentence string")
+    lex = spark.createDataFrame([], "token string, valence double")
+    got = {r.id: (r.lexicon_score, r.lexicon_label) for r in LX.score_sentences(sentences, lex).collect()}
+    assert got == {"a": (0.0, "neutral"), "b": (0.0, "neutral")}
