@@ -16,6 +16,18 @@ def label_counts(df: DataFrame, column: str, count_name: str = "n_calls") -> Dat
             .agg(F.count(F.lit(1)).alias(count_name)).orderBy(F.desc(count_name), column))
 
 
+def labels_counts(df: DataFrame, columns, count_name: str = "n_calls") -> DataFrame:
+    """Rows per non-null value of each of ``columns`` in one pass:
+    (label_kind, label, count), each kind largest first.  Every row gives one
+    (kind, value) pair per column, so a single map-side combined aggregation
+    counts all columns."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("label_kind"), F.col(c).cast("string").alias("label"))
+                                for c in columns])).alias("_p")
+    return (df.select(pairs).select("_p.*").filter(F.col("label").isNotNull())
+            .groupBy("label_kind", "label").agg(F.count(F.lit(1)).alias(count_name))
+            .orderBy("label_kind", F.desc(count_name), "label"))
+
+
 def label_shares(df: DataFrame, column: str, digits: int = 3) -> DataFrame:
     """Count and share of each non-null value of ``column`` (share rounded)."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))

@@ -99,6 +99,11 @@ def theme_counts(spark: SparkSession, root: str) -> DataFrame:
     return S.label_counts(themed_calls(spark, root), "theme")
 
 
+def label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Calls per call type and per theme, largest first within each."""
+    return S.labels_counts(themed_calls(spark, root), ["call_type", "theme"])
+
+
 def theme_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return S.crosstab(themed_calls(spark, root), "theme", "call_type", S.CALL_TYPES)
 

@@ -159,6 +159,12 @@ SELECT meeting_id, title, call_type, topics, theme FROM themed"""
 THEME_COUNTS = f"""WITH {THEMED_CTE}
 SELECT theme, count(*) AS n_calls FROM themed GROUP BY theme"""
 
+LABEL_COUNTS = f"""WITH {THEMED_CTE}
+SELECT 'call_type' AS label_kind, call_type AS label, count(*) AS n_calls FROM themed
+WHERE call_type IS NOT NULL GROUP BY call_type
+UNION ALL
+SELECT 'theme', theme, count(*) FROM themed WHERE theme IS NOT NULL GROUP BY theme"""
+
 THEME_CROSSTAB = f"""WITH {THEMED_CTE}
 SELECT theme, count(*) FILTER (WHERE call_type = 'external') AS external,
        count(*) FILTER (WHERE call_type = 'internal') AS internal,
