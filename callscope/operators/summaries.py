@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import exact_avg, negative_share, round_half_up
@@ -31,9 +31,10 @@ def labels_counts(df: DataFrame, columns, count_name: str = "n_calls") -> DataFr
 def label_shares(df: DataFrame, column: str, digits: int = 3) -> DataFrame:
     """Count and share of each non-null value of ``column`` (share rounded)."""
     counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select(column, "n", round_half_up(F.col("n") / F.col("_total"), digits).alias("share")))
+    # The total is a window over the counts (one row per label value), so the
+    # input is read and aggregated once rather than once per branch.
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select(column, "n", round_half_up(F.col("n") / total, digits).alias("share"))
 
 
 def crosstab(df: DataFrame, row: str, column: str, values) -> DataFrame:
