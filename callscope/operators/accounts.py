@@ -41,7 +41,14 @@ def health_scores(themed_calls: DataFrame) -> DataFrame:
              + 25 * (1 - signal / max_signal), the last term 25 when max_signal = 0,
     with signal = avg_churn_signals + avg_concerns.
     """
-    acc = account_rollup(themed_calls).withColumn("_signal", F.col("avg_churn_signals") + F.col("avg_concerns"))
+    return scores_from_rollup(account_rollup(themed_calls))
+
+
+def scores_from_rollup(rollup: DataFrame) -> DataFrame:
+    """health_scores from an account_rollup table.  The rollup is read twice
+    (per account and for the largest signal), so callers may pass it written
+    out, which keeps the call table from being built twice."""
+    acc = rollup.withColumn("_signal", F.col("avg_churn_signals") + F.col("avg_concerns"))
     top = acc.agg(F.max("_signal").alias("_max_signal"))
     sentiment = F.least(F.greatest((F.col("avg_sentiment_score") - 1.0) / 4.0, F.lit(0.0)), F.lit(1.0))
     signal_term = F.when(F.col("_max_signal") == 0, F.lit(25.0)).otherwise(

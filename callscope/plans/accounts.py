@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import accounts as A
 from callscope.plans.common import themed_calls
+from callscope.session import materialize
+
+
+def _health(calls: DataFrame) -> DataFrame:
+    """Health scores from a rollup written once (one row per account), so the
+    call table is built once for both the per-account rows and the largest
+    signal."""
+    return A.scores_from_rollup(materialize(A.account_rollup(calls), "account_rollup"))
 
 
 def account_health(spark: SparkSession, root: str) -> DataFrame:
-    return A.health_scores(themed_calls(spark, root))
+    return _health(themed_calls(spark, root))
 
 
 def weakest_accounts(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
-    return A.weakest_accounts(A.health_scores(themed_calls(spark, root)), n)
+    return A.weakest_accounts(_health(themed_calls(spark, root)), n)
 
 
 def account_extremes(spark: SparkSession, root: str) -> DataFrame:
-    return A.account_extremes(A.health_scores(themed_calls(spark, root)))
+    return A.account_extremes(_health(themed_calls(spark, root)))
 
 
 def competitor_risk_accounts(spark: SparkSession, root: str, threshold: float = 50.0) -> DataFrame:
     calls = themed_calls(spark, root)
-    return A.competitor_risk_accounts(A.health_scores(calls), calls, threshold)
+    return A.competitor_risk_accounts(_health(calls), calls, threshold)
