@@ -14,8 +14,16 @@ from callscope.sources.tables import read_table
 
 
 def _staff_inputs(spark: SparkSession, root: str):
-    per_speaker = SP.speaker_seconds(utterances(spark, root))
-    c = themed_calls(spark, root)
+    """Per-(call, speaker) seconds, the staff set and the calls.
+
+    Staff detection and the talk-time steps both read the speaker seconds
+    and the calls, pruned differently, so without writing them the sentence
+    table would be scanned and aggregated twice and the call table built
+    twice.  Both written tables are far smaller than the sentences.
+    """
+    per_speaker = materialize(SP.speaker_seconds(utterances(spark, root)), "speaker_seconds")
+    c = materialize(themed_calls(spark, root).select("meeting_id", "title", "call_type", "customer_domain", "theme"),
+                    "speaker_calls")
     return per_speaker, SP.staff_speakers(per_speaker, c), c
 
 
