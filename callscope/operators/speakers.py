@@ -130,15 +130,17 @@ def approx_distinct_speakers(sentences: DataFrame, calls: DataFrame, lg_config_k
     Each call's speakers are folded into a mergeable HLL sketch first, so the
     sentences never shuffle; sketches are then unioned per call type and over
     all calls.  lgConfigK 14 gives about 0.8% relative standard error.
+
+    One rollup over call type gives both the per-type unions and the grand
+    total in a single pass; ``grouping`` tells the total row from the group
+    of folders that are not calls (whose type is also null), which is dropped.
     """
     per_call = (sentences.filter(F.col("speaker_name").isNotNull()).groupBy("folder_id")
                 .agg(F.hll_sketch_agg("speaker_name", lg_config_k).alias("_s")))
     typed = per_call.join(calls.select(F.col("meeting_id").alias("folder_id"), "call_type"), "folder_id", "left")
-    by_type = (typed.filter(F.col("call_type").isNotNull()).groupBy("call_type")
-               .agg(F.hll_union_agg("_s").alias("_u")))
-    overall = typed.agg(F.hll_union_agg("_s").alias("_u")).select(F.lit(None).cast("string").alias("call_type"), "_u")
-    return by_type.unionByName(overall).select(
-        "call_type", F.hll_sketch_estimate("_u").alias("n_speakers_approx"))
+    unions = typed.rollup("call_type").agg(F.hll_union_agg("_s").alias("_u"), F.grouping("call_type").alias("_total"))
+    return (unions.filter((F.col("_total") == 1) | F.col("call_type").isNotNull())
+            .select("call_type", F.hll_sketch_estimate("_u").alias("n_speakers_approx")))
 
 
 def speaker_map_coverage(sentences: DataFrame, speaker_meta: DataFrame) -> DataFrame:
