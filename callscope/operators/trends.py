@@ -3,8 +3,8 @@
 Periods are computed from the UTC instant (epoch microseconds), so results
 do not depend on the session time zone.  Gap filling explodes, per call
 type, the sequence of period starts between its first and last period and
-left-joins the aggregates onto it; its size is the number of periods, not
-of calls.
+looks each up in that type's period -> mean map; both sizes are the number
+of periods, not of calls.
 """
 
 from __future__ import annotations
@@ -54,10 +54,17 @@ def sentiment_over_time(calls: DataFrame, period: str = "week", group: str = "ca
         raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
     timed = calls.filter(F.col("start_time").isNotNull()).withColumn("_p", period_start("start_time", period))
     agg = timed.groupBy(group, "_p").agg(F.avg("sentiment_score").alias("sentiment_score"))
-    spans = agg.groupBy(group).agg(F.min("_p").alias("_first"), F.max("_p").alias("_last"))
-    grid = spans.select(group, F.explode(F.sequence("_first", "_last", F.expr(f"interval {_STEP[period]}"))).alias("_p"))
-    return (grid.join(agg, [group, "_p"], "left")
-            .select(group, period_end(F.col("_p"), period).alias("period_end"), "sentiment_score"))
+    # One row per group holding its span and a period -> mean map (one entry
+    # per period that has calls, so its size is bounded by the span, not by
+    # the calls); the filled sequence looks its periods up in the map, so the
+    # calls are aggregated once and nothing is joined back.
+    spans = agg.groupBy(group).agg(
+        F.min("_p").alias("_first"), F.max("_p").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("_p", "sentiment_score"))).alias("_means"))
+    grid = spans.select(group, "_means",
+                        F.explode(F.sequence("_first", "_last", F.expr(f"interval {_STEP[period]}"))).alias("_p"))
+    return grid.select(group, period_end(F.col("_p"), period).alias("period_end"),
+                       F.try_element_at("_means", F.col("_p")).alias("sentiment_score"))
 
 
 def sentiment_trend_pivot(trend: DataFrame, values=("external", "internal", "support"), digits: int = 2) -> DataFrame:
