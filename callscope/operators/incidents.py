@@ -50,9 +50,13 @@ def incident_affected_accounts(calls: DataFrame, window: DataFrame) -> DataFrame
 
 
 def incident_blast_radius(calls: DataFrame, window: DataFrame) -> DataFrame:
-    affected = (_with_window(calls, window).filter(_inside())
-                .agg(F.count_distinct("customer_domain").alias("n_affected_accounts")))
-    return window.crossJoin(affected).select("window_start", "window_end", "n_affected_accounts")
+    """The window and the number of accounts with a call inside it; no row
+    when nothing matches.  The first matching call lies inside its own
+    window, so grouping the calls inside by the window's bounds yields the
+    window's row without joining the window back a second time."""
+    return (_with_window(calls, window).filter(_inside())
+            .groupBy("window_start", "window_end")
+            .agg(F.count_distinct("customer_domain").alias("n_affected_accounts")))
 
 
 def incident_sentiment_shift(calls: DataFrame, window: DataFrame, digits: int = 2) -> DataFrame:
