@@ -149,28 +149,36 @@ def speaker_map_coverage(sentences: DataFrame, speaker_meta: DataFrame) -> DataF
 
     Names are compared with outer white space removed and case folded, so
     spelling variants of a mapped name count as mapped; ``unmapped`` lists the
-    missing names as folded, sorted.  Sentences are first reduced to distinct
-    (call, name) pairs (map-side combined), so a very busy speaker is one row
-    per call before the join with the exploded speaker maps.
+    missing names as folded, sorted.  Spoken names, mapped names and one
+    marker per speaker map are unioned and aggregated twice, per (call, name)
+    and then per call, so each input is read once and nothing is joined;
+    sentences are map-side combined to distinct names first, so a very busy
+    speaker is one row per call.
     """
-    spoken = (sentences.filter(F.col("speaker_name").isNotNull())
-              .select(F.col("folder_id").alias("meeting_id"), _fold(F.col("speaker_name")).alias("name"))
-              .distinct())
-    mapped = (speaker_meta.select(F.col("folder_id").alias("meeting_id"),
-                                  F.explode(F.map_values("speakers")).alias("name"))
-              .filter(F.col("name").isNotNull())
-              .select("meeting_id", _fold(F.col("name")).alias("name"), F.lit(True).alias("_mapped"))
-              .distinct())
-    has_map = speaker_meta.select(F.col("folder_id").alias("meeting_id"), F.lit(True).alias("has_speaker_map"))
-    per_call = (spoken.join(mapped, ["meeting_id", "name"], "left")
-                .groupBy("meeting_id")
-                .agg(F.count(F.lit(1)).alias("n_speakers"),
-                     F.count("_mapped").alias("n_mapped"),
-                     F.array_sort(F.collect_list(F.when(F.col("_mapped").isNull(), F.col("name")))).alias("unmapped")))
-    return (per_call.join(has_map, "meeting_id", "left")
-            .select("meeting_id", F.coalesce("has_speaker_map", F.lit(False)).alias("has_speaker_map"),
-                    "n_speakers", "n_mapped", (F.col("n_mapped") / F.col("n_speakers")).alias("coverage"),
-                    "unmapped"))
+    spoken = sentences.filter(F.col("speaker_name").isNotNull()).select(
+        F.col("folder_id").alias("meeting_id"), _fold(F.col("speaker_name")).alias("name"),
+        F.lit(1).alias("_s"), F.lit(0).alias("_m"), F.lit(0).alias("_h"))
+    entry = "struct<name:string,_s:int,_m:int,_h:int>"
+    names = F.transform(F.filter(F.coalesce(F.map_values("speakers"), F.array().cast("array<string>")),
+                                 lambda v: v.isNotNull()),
+                        lambda v: F.struct(_fold(v).alias("name"), F.lit(0).alias("_s"), F.lit(1).alias("_m"),
+                                           F.lit(0).alias("_h")))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(0).alias("_s"), F.lit(0).alias("_m"),
+                              F.lit(1).alias("_h")))
+    meta = speaker_meta.select(F.col("folder_id").alias("meeting_id"),
+                               F.explode(F.concat(names.cast(f"array<{entry}>"), marker.cast(f"array<{entry}>")))
+                               .alias("_e")).select("meeting_id", "_e.*")
+    per_name = (spoken.unionByName(meta).groupBy("meeting_id", "name")
+                .agg(F.max("_s").alias("_s"), F.max("_m").alias("_m"), F.max("_h").alias("_h")))
+    spoke, mapped = F.col("_s") == 1, F.col("_m") == 1
+    per_call = per_name.groupBy("meeting_id").agg(
+        F.max("_h").alias("_h"),
+        F.count(F.when(spoke, 1)).alias("n_speakers"),
+        F.count(F.when(spoke & mapped, 1)).alias("n_mapped"),
+        F.array_sort(F.collect_list(F.when(spoke & ~mapped, F.col("name")))).alias("unmapped"))
+    return (per_call.filter(F.col("n_speakers") > 0)
+            .select("meeting_id", (F.col("_h") == 1).alias("has_speaker_map"), "n_speakers", "n_mapped",
+                    (F.col("n_mapped") / F.col("n_speakers")).alias("coverage"), "unmapped"))
 
 
 def _fold(name):
