@@ -93,8 +93,7 @@ class Segmenter(dict):
     def __missing__(self, word: str) -> bytes:
         # A space sign that the text itself holds goes out as bytes, or it would come back as a space.
         if word[-1:] in self.marks and word[:-1].isalpha():     # no piece joins a letter and a mark after it
-            self[word] = out = self[word[:-1]] + self.marks[word[-1]]
-            return out
+            return self[word[:-1]] + self.marks[word[-1]]
         ids: list[int] = []
         key = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"), self.seed & 0xFFFFFFFF)
         for i, stretch in enumerate((" " + word).split(SPACE)):
@@ -102,7 +101,9 @@ class Segmenter(dict):
                 ids += [self.pieces.bytes[b] for b in SPACE.encode()]
             if stretch:
                 ids += self.pieces.segment(stretch.replace(" ", SPACE), key, self.rate)
-        self[word] = out = np.array(ids, dtype="<u4").tobytes()
+        out = np.array(ids, dtype="<u4").tobytes()
+        if len(self) < MOST_WORDS // VARIANTS:      # frequent words come early
+            self[word] = out
         return out
 
 
@@ -128,8 +129,6 @@ def encode_text(text: str, segmenters: list[Segmenter], salt: int) -> np.ndarray
         words = text.split(" ")
     n, out = len(segmenters), [b""] * len(words)
     for i in range(n):
-        if sum(map(len, segmenters)) > MOST_WORDS:
-            segmenters[i].clear()
         out[i::n] = map(segmenters[(i + salt) % n].__getitem__, words[i::n])
     return np.frombuffer(b"".join(out), dtype="<u4")
 

@@ -97,7 +97,7 @@ def fingerprint_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     have no place in the order and are left out; rows that share one follow
     each other in the order of their texts.
     """
-    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))      # several to a task even out
     rows = docs.filter("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next(rows.withColumn("marks", anchors(F.col("text"))), ["text", "marks"], ranges)

@@ -3,7 +3,7 @@
 Documents are written in ascending ``doc_id`` order.  Each range of ids is a
 shard, cut into blocks of about ``BLOCK`` tokens, and each block is compressed
 by Re-Pair: pairs of neighbouring ids that occur often are replaced by new
-symbols, round after round, until no pair is frequent.
+symbols, round after round, until few pairs are frequent.
 
 One row of the Parquet files is one block: ``shard`` and ``block`` (their order
 is the order of the documents), ``n_tokens``, ``doc_ids`` and ``doc_tokens``
@@ -35,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 1 << 20
 FREQUENT = 32           # times a pair must occur in a block to become a rule
+WORTH = 200             # a round goes ahead if it can replace one symbol in so many
 FIRST_SYMBOL = 1 << 17  # new symbols start here, above every vocabulary's ids
 FILE = ("shard int, block int, n_tokens long, doc_ids binary, doc_tokens binary, "
         "rules binary, lengths binary, symbols binary")
@@ -54,7 +55,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         same = shown[bucket] == pairs
         wanted = np.bincount(bucket[same], minlength=BUCKETS) >= FREQUENT
         at = np.flatnonzero(same & wanted[bucket])
-        if not len(at):
+        if len(at) * WORTH < len(symbols):
             break
         # Of overlapping places in a row, every second one stays as it is.
         run_start = np.r_[True, np.diff(at) > 1]
@@ -83,13 +84,21 @@ def expand(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray,
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = int(ends[a - 1]) if a else 0
-    out = symbols[a:b]
-    while (new := out >= FIRST_SYMBOL).any():
-        at = np.arange(len(out)) + np.cumsum(new) - new
-        wider = np.empty(len(out) + int(new.sum()), np.uint32)
-        pair = rules[out[new] - FIRST_SYMBOL]
-        wider[at[~new]], wider[at[new]], wider[at[new] + 1] = out[~new], pair[:, 0], pair[:, 1]
-        out = wider
+    symbols, size, new = symbols[a:b], size[a:b], new[a:b]
+    # Each new symbol's tokens are written out once, and then copied to all its places.
+    rule, place = np.unique(symbols[new], return_inverse=True)
+    tokens = rule
+    while (wide := tokens >= FIRST_SYMBOL).any():
+        at = np.arange(len(tokens)) + np.cumsum(wide) - wide
+        wider = np.empty(len(tokens) + int(wide.sum()), np.uint32)
+        pair = rules[tokens[wide] - FIRST_SYMBOL]
+        wider[at[~wide]], wider[at[wide]], wider[at[wide] + 1] = tokens[~wide], pair[:, 0], pair[:, 1]
+        tokens = wider
+    source = np.arange(len(symbols)) + len(tokens)
+    spelled = lengths[rule - FIRST_SYMBOL].astype(np.int64)
+    source[new] = (np.cumsum(spelled) - spelled)[place]
+    first = np.cumsum(size) - size
+    out = np.r_[tokens, symbols][np.repeat(source - first, size) + np.arange(int(size.sum()))]
     return out[start - skipped:stop - skipped]
 
 
@@ -113,8 +122,8 @@ def write(docs: DataFrame, path: str, vocabulary: str, end_id: int = 1, shards:
         encoder, shard, block = WordEncoder.load(vocabulary), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 4000):
+                batch = whole.slice(at, 4000)
                 tokens, counts = encoder.encode(batch.column("text"))
                 for doc_id, own in zip(batch.column("doc_id").to_pylist(), np.split(tokens, np.cumsum(counts)[:-1])):
                     doc_ids.append(doc_id)

@@ -66,13 +66,13 @@ class WordEncoder(dict):
             ids = [token.id for token in self.model.tokenize(word)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, dtype="<u4").tobytes()
+        out = np.array(ids, dtype="<u4").tobytes()
+        if len(self) < MOST_WORDS:      # frequent words come early
+            self[word] = out
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, one after the other, and the number of each."""
-        if len(self) > MOST_WORDS:
-            self.clear()
         spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
         parts = pc.split_pattern(spaced, " ")
         words = parts.flatten().dictionary_encode()
