@@ -26,7 +26,7 @@ from callscope.llm.vocabulary import MOST_WORDS, worker_store
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLE = 250            # documents of each language that a model is fitted to, at most
+SAMPLE = 100            # documents of each language that a model is fitted to, at most
 ROUNDS = 4              # of expectation maximisation
 STRETCH = 64            # letters summed over at once; a longer run is scored in stretches
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -47,47 +47,45 @@ def vocabulary_pieces(path: str) -> dict[str, int]:
 
 
 class Lattice:
-    """All pieces in all of ``words``, grouped by the letter they end at."""
+    """Every way to cut words of one length into pieces: for each stretch of
+    letters, the piece that it is in each word."""
 
     def __init__(self, words: list[str], pieces: dict[str, int], longest: int):
-        arcs, find, rare = [], pieces.get, len(pieces)
-        for w, word in enumerate(words):
-            n = len(word)
-            for a in range(n):
-                arcs += [(b, w, a, i) for b in range(a + 1, min(n, a + longest) + 1)
-                         if (i := find(word[a:b])) is not None]
-                arcs.append((a + 1, w, a, rare))
-        arcs = np.array(sorted(arcs), dtype=np.int64).reshape(-1, 4)
-        self.end, self.word, self.start, self.piece = arcs.T
-        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self.cuts = np.searchsorted(self.end, np.arange(self.sizes.max(initial=0) + 2))
+        self.length, none, rare = len(words[0]), len(pieces) + 1, len(pieces)
+        self.words, self.steps = len(words), []
+        for end in range(1, self.length + 1):
+            for start in range(max(0, end - longest), end):
+                found = np.array([pieces.get(w[start:end], none) for w in words], np.int32)
+                if (found != none).any():
+                    self.steps.append((start, end, found))
+            self.steps.append((end - 1, end, np.full(len(words), rare, np.int32)))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Lifted probability of each word's first letters: word, length, language."""
-        sums = np.zeros((len(self.sizes), len(self.cuts) - 1, chances.shape[1]))
-        sums[:, 0] = 1
-        for end in range(1, len(self.cuts) - 1):
-            a = slice(self.cuts[end], self.cuts[end + 1])
-            word, start = self.word[a], self.start[a]
-            each = sums[word, start] * chances[self.piece[a]] * (LIFT ** (end - start))[:, None]
-            heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            sums[word[heads], end] = np.add.reduceat(each, heads)
+        """Lifted probability of each word's first letters: length, word, language."""
+        sums = np.zeros((self.length + 1, self.words, chances.shape[1]))
+        sums[0] = 1
+        for start, end, piece in self.steps:
+            sums[end] += sums[start] * chances[piece] * LIFT ** (end - start)
         return sums
 
-    def counts(self, chances: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """Expected number of each piece in words seen ``seen`` times per language."""
-        ahead, back, used = self.forward(chances), None, np.zeros_like(chances)
-        rows = np.arange(len(self.sizes))
+    def count(self, chances: np.ndarray, seen: np.ndarray, used: np.ndarray) -> None:
+        """Adds to ``used`` the expected number of each piece in words that each
+        language has ``seen`` so often."""
+        ahead = self.forward(chances)
         back = np.zeros_like(ahead)
-        back[rows, self.sizes] = 1
-        scale = seen / ahead[rows, self.sizes]
-        for end in range(len(self.cuts) - 2, 0, -1):
-            a = slice(self.cuts[end], self.cuts[end + 1])
-            word, start, piece = self.word[a], self.start[a], self.piece[a]
-            below = back[word, end] * chances[piece] * (LIFT ** (end - start))[:, None]
-            np.add.at(back, (word, start), below)
-            np.add.at(used, piece, ahead[word, start] * below * scale[word])
-        return used
+        back[-1] = seen / ahead[-1]
+        for start, end, piece in reversed(self.steps):
+            below = back[end] * chances[piece] * LIFT ** (end - start)
+            back[start] += below
+            np.add.at(used, piece, ahead[start] * below)
+
+
+def by_length(words: list[str]) -> dict[int, list[int]]:
+    """Positions of the words of each length."""
+    out: dict[int, list[int]] = {}
+    for i, word in enumerate(words):
+        out.setdefault(len(word), []).append(i)
+    return out
 
 
 def stretches(word: str) -> list[str]:
@@ -101,22 +99,29 @@ class LanguageModel:
         """``words`` counts (language, word) pairs."""
         self.pieces, self.longest = pieces, max(map(len, pieces), default=1)
         self.languages = sorted({language for language, _ in words})
-        distinct = {w: i for i, w in enumerate(sorted({w for _, w in words}))}
-        seen = np.zeros((len(distinct), len(self.languages)))
+        distinct = sorted({w for _, w in words})
+        seen, place = np.zeros((len(distinct), len(self.languages))), {w: i for i, w in enumerate(distinct)}
         for (language, word), n in words.items():
-            seen[distinct[word], self.languages.index(language)] += n
-        self.chances = np.full((len(pieces) + 1, len(self.languages)), 1 / (len(pieces) + 1))
-        self.chances[-1] = RARE
-        lattice = Lattice(list(distinct), pieces, self.longest)
+            seen[place[word], self.languages.index(language)] += n
+        # The last two rows: a letter that no piece covers, and no piece at all.
+        self.chances = np.full((len(pieces) + 2, len(self.languages)), 1 / (len(pieces) + 1))
+        self.chances[-2:] = [[RARE], [0.0]]
+        lattices = [(Lattice([distinct[i] for i in at], pieces, self.longest), seen[at])
+                    for at in by_length(distinct).values()]
         for _ in range(ROUNDS if distinct else 0):
-            used = lattice.counts(self.chances, seen)[:-1] + 0.01
-            self.chances[:-1] = used / used.sum(0)
+            used = np.zeros_like(self.chances)
+            for lattice, own in lattices:
+                lattice.count(self.chances, own, used)
+            used = used[:-2] + 0.01
+            self.chances[:-2] = used / used.sum(0)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language, up to a common factor."""
         parts = [stretches(w) for w in words]
-        lattice = Lattice([s for p in parts for s in p], self.pieces, self.longest)
-        logs = np.log(lattice.forward(self.chances)[np.arange(len(lattice.sizes)), lattice.sizes])
+        flat = [s for p in parts for s in p]
+        logs = np.zeros((len(flat), len(self.languages)))
+        for at in by_length(flat).values():
+            logs[at] = np.log(Lattice([flat[i] for i in at], self.pieces, self.longest).forward(self.chances)[-1])
         return np.add.reduceat(logs, np.cumsum([0, *map(len, parts)])[:-1]) if parts else logs
 
 
@@ -202,7 +207,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not model.languages:
             return {"doc_id": batch.column("doc_id"), "lang_pred": [NO_LANGUAGE] * batch.num_rows,
                     "score": [0.0] * batch.num_rows}
-        parts = [_scorer(model).texts(batch.column("text").slice(at, 1000)) for at in range(0, batch.num_rows, 1000)]
+        parts = [_scorer(model).texts(batch.column("text").slice(at, 4000)) for at in range(0, batch.num_rows, 4000)]
         return {"doc_id": batch.column("doc_id"), "lang_pred": [x for p in parts for x in p[0]],
                 "score": np.concatenate([p[1] for p in parts])}
 
@@ -210,7 +215,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` in a language that the model tells apart, with all
     their columns: texts without letters go, and those that no language
     reaches the probability ``least`` for.  A model without languages keeps all."""
