@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.llm.frames import map_batches, whole_texts
-from callscope.llm.vocabulary import MOST_WORDS, worker_store
+from callscope.llm.vocabulary import worker_store
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLE = 100            # documents of each language that a model is fitted to, at most
 ROUNDS = 4              # of expectation maximisation
+TEXTS = 1_000           # scored together
+WORDS = 400_000         # whose scores one Python worker remembers, some 100 MB
 STRETCH = 64            # letters summed over at once; a longer run is scored in stretches
 LETTERS = re.compile(r"[^\W\d_]+")
 NO_LANGUAGE = "und"
@@ -134,7 +136,7 @@ class Scorer(dict):
 
     def rows(self, parts: list[str]) -> np.ndarray:
         """Scores of space-separated parts of texts: the sum over their words."""
-        if len(self) > MOST_WORDS:
+        if len(self) > WORDS:
             self.clear()
             self.table = self.table[:1]
         words = [LETTERS.findall(p) for p in parts]
@@ -151,6 +153,10 @@ class Scorer(dict):
 
     def texts(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability."""
+        parts = [self._some(texts.slice(at, TEXTS)) for at in range(0, len(texts), TEXTS)]
+        return [x for p in parts for x in p[0]], np.concatenate([p[1] for p in parts] or [np.zeros(0)])
+
+    def _some(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         parts = pc.split_pattern(pc.utf8_lower(texts), " ")
         words = parts.flatten().dictionary_encode()
         each = self.rows(words.dictionary.to_pylist())[words.indices.to_numpy()]
@@ -207,9 +213,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not model.languages:
             return {"doc_id": batch.column("doc_id"), "lang_pred": [NO_LANGUAGE] * batch.num_rows,
                     "score": [0.0] * batch.num_rows}
-        parts = [_scorer(model).texts(batch.column("text").slice(at, 4000)) for at in range(0, batch.num_rows, 4000)]
-        return {"doc_id": batch.column("doc_id"), "lang_pred": [x for p in parts for x in p[0]],
-                "score": np.concatenate([p[1] for p in parts])}
+        languages, scores = _scorer(model).texts(batch.column("text"))
+        return {"doc_id": batch.column("doc_id"), "lang_pred": languages, "score": scores}
 
     return map_batches(whole_texts(docs), run, "doc_id long, lang_pred string, score double").select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -27,7 +27,7 @@ from callscope.llm.frames import map_batches, whole_texts
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SAMPLE = 2_000          # labelled documents that a model is fitted to, at most
-CELLS = 1 << 20         # lines, with padding, that are scored together
+CELLS = 1 << 18         # lines, with padding, that are scored together
 STEPS, RATE, SHRINK = 150, 0.1, 1e-3
 
 # Classes of ASCII bytes that are counted in a line; other bytes are letters.
