@@ -66,9 +66,8 @@ def sentiment_check_job(spark: SparkSession, root: str) -> DataFrame:
     """Sentences scored with the lexicon, compared with labels and call scores,
     summarised per call type and trended weekly."""
     out = _Outputs(spark, "sentiment_check_job")
-    from callscope.session import spread
     sentences = read_table(spark, root, "utterances")
-    scored = out.write("scored_sentences", LX.score_sentences(spread(sentences), read_table(spark, root, "valence_lexicon")))
+    scored = out.write("scored_sentences", LX.score_sentences(sentences, read_table(spark, root, "valence_lexicon")))
     out.write("supplied_label_shares", S.label_shares(scored, "sentiment_type"))
     out.write("lexicon_label_shares", S.label_shares(scored, "lexicon_label"))
     out.write("agreement_rate", LX.agreement_rate(scored))

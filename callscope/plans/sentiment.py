@@ -10,12 +10,11 @@ from callscope.functions.columns import sentiment_label as label_expr
 from callscope.operators import lexicon as LX
 from callscope.operators import summaries as S
 from callscope.plans.common import calls, utterances
-from callscope.session import spread
 from callscope.sources.tables import read_table
 
 
 def scored_sentences(spark: SparkSession, root: str) -> DataFrame:
-    return LX.score_sentences(spread(utterances(spark, root)), read_table(spark, root, "valence_lexicon"))
+    return LX.score_sentences(utterances(spark, root), read_table(spark, root, "valence_lexicon"))
 
 
 def lexicon_sentiment(spark: SparkSession, root: str) -> DataFrame:

@@ -64,19 +64,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "callscope", name, uuid.uuid4().hex)
 
 
-def spread(df, spark: SparkSession | None = None):
-    """Round-robin repartition a DataFrame that has fewer partitions than the
-    cluster has cores, so CPU-heavy row work uses every core.  Inputs read
-    from many files already have enough partitions and pass through."""
-    spark = spark or df.sparkSession
-    try:
-        have = df.rdd.getNumPartitions()
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # Spark Connect: leave partitioning to the planner
-        return df
-    return df.repartition(cores) if have < cores else df
-
-
 def materialize(df, name: str = "materialized"):
     """Write ``df`` as a Parquet table in a new folder under the shared
     checkpoint folder and continue from it.  This cuts lineage, so branches

@@ -39,11 +39,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("max_map_tokens", [1000, 0])
-def test_heuristics(spark, max_map_tokens):
-    lex = spark.createDataFrame(LEXICON, "token string, valence double")
+@pytest.mark.parametrize("more_tokens", [0, 7_500])
+def test_heuristics(spark, more_tokens):
+    lex = spark.createDataFrame(LEXICON + [(f"unused{i}", 1.0) for i in range(more_tokens)], "token string, valence double")
     df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(CASES)], "id int, sentence string")
-    got = {r.id: (r.lexicon_score, r.lexicon_label) for r in LX.score_sentences(df, lex, max_map_tokens=max_map_tokens).collect()}
+    got = {r.id: (r.lexicon_score, r.lexicon_label) for r in LX.score_sentences(df, lex).collect()}
     for i, (s, exp) in enumerate(CASES):
         assert got[i][0] == pytest.approx(exp), s
         assert got[i][1] == ("positive" if exp > 0.05 else "negative" if exp <= -0.05 else "neutral"), s
@@ -61,20 +61,11 @@ def test_agreement_and_correlation(spark):
     assert LX.pearson(const, "x", "y").collect()[0].pearson_r is None
 
 
-def test_map_and_join_paths_agree_on_corpus(spark, data_dir):
-    import os
-
-    from callscope.sources.tables import read_table
-
-    root = os.path.join(data_dir, "odd")
-    u = read_table(spark, root, "utterances").select("folder_id", "idx", "sentence")
-    lex = read_table(spark, root, "valence_lexicon")
-    by_map = LX.score_sentences(u, lex, max_map_tokens=10_000)
-    by_join = LX.score_sentences(u, lex, max_map_tokens=0)
-    cols = ["folder_id", "idx", "sentence", "lexicon_score", "lexicon_label"]
-    a = by_map.select(*cols).exceptAll(by_join.select(*cols)).count()
-    b = by_join.select(*cols).exceptAll(by_map.select(*cols)).count()
-    assert by_map.count() == by_join.count() == u.count() and a == 0 and b == 0
+def test_every_row_keeps_its_score(spark):
+    lex = spark.createDataFrame(LEXICON, "token string, valence double")
+    df = spark.createDataFrame([(1, "very bad"), (1, "very bad"), (2, None), (3, None)], "id int, sentence string")
+    got = sorted((r.id, round(r.lexicon_score, 3)) for r in LX.score_sentences(df, lex).collect())
+    assert got == [(1, round(_c(-2.5 - 0.293), 3))] * 2 + [(2, 0.0), (3, 0.0)]
 
 
 def test_empty_lexicon_scores_zero(spark):
