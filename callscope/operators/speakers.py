@@ -43,10 +43,17 @@ def staff_speakers(per_speaker: DataFrame, calls: DataFrame) -> DataFrame:
         .select("speaker_name"))
 
 
+SALTS = 16      # keys over which one speaker's calls are spread
+
+
 def _mark_staff(per_speaker: DataFrame, staff: DataFrame) -> DataFrame:
-    marked = staff.select("speaker_name", F.lit(True).alias("_staff"))
-    return per_speaker.join(marked, "speaker_name", "left").withColumn(
-        "is_staff", F.coalesce(F.col("_staff"), F.lit(False))).drop("_staff")
+    """Adds ``is_staff``.  A speaker heard on most calls, and rows without a
+    name, are spread over ``SALTS`` keys; each staff name is repeated for all."""
+    marked = staff.select("speaker_name", F.lit(True).alias("_staff"),
+                          F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    salted = per_speaker.withColumn("_salt", F.pmod(F.hash("meeting_id"), F.lit(SALTS)))
+    return salted.join(marked, ["speaker_name", "_salt"], "left").select(
+        *per_speaker.columns, F.coalesce("_staff", F.lit(False)).alias("is_staff"))
 
 
 def call_talk_totals(per_speaker: DataFrame, staff: DataFrame) -> DataFrame:
@@ -134,13 +141,18 @@ def approx_distinct_speakers(sentences: DataFrame, calls: DataFrame, lg_config_k
     One rollup over call type gives both the per-type unions and the grand
     total in a single pass; ``grouping`` tells the total row from the group
     of folders that are not calls (whose type is also null), which is dropped.
+    Call types without a named speaker, and a corpus without any, have 0.
     """
     per_call = (sentences.filter(F.col("speaker_name").isNotNull()).groupBy("folder_id")
                 .agg(F.hll_sketch_agg("speaker_name", lg_config_k).alias("_s")))
     typed = per_call.join(calls.select(F.col("meeting_id").alias("folder_id"), "call_type"), "folder_id", "left")
     unions = typed.rollup("call_type").agg(F.hll_union_agg("_s").alias("_u"), F.grouping("call_type").alias("_total"))
-    return (unions.filter((F.col("_total") == 1) | F.col("call_type").isNotNull())
-            .select("call_type", F.hll_sketch_estimate("_u").alias("n_speakers_approx")))
+    found = unions.filter((F.col("_total") == 1) | F.col("call_type").isNotNull()).select(
+        F.col("call_type").alias("_type"), F.hll_sketch_estimate("_u").alias("_n"))
+    wanted = calls.filter(F.col("call_type").isNotNull()).select("call_type").distinct().unionByName(
+        calls.agg(F.max(F.lit(None).cast("string")).alias("call_type")))
+    return wanted.join(found, F.col("call_type").eqNullSafe(F.col("_type")), "left").select(
+        "call_type", F.coalesce("_n", F.lit(0)).cast("long").alias("n_speakers_approx"))
 
 
 def speaker_map_coverage(sentences: DataFrame, speaker_meta: DataFrame) -> DataFrame:
