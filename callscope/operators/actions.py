@@ -26,20 +26,22 @@ def action_item_owners(summaries: DataFrame) -> DataFrame:
 def follow_up_rate(calls: DataFrame) -> DataFrame:
     """Per account: action items, items on a call followed by a later call of
     the same account, and their share.  An item counts as followed up when its
-    call is not the account's last (by start time).
+    call is not the account's last (by start time).  Items of a call without a
+    start time count, as not followed up.
 
     Two map-side combined aggregations and no join: per (account, start
     time), then per account, where the items of the last calls are the
     value at the latest start time.  A very large account is split by start
     time before it reaches one task.
     """
-    acct = calls.filter(F.col("customer_domain").isNotNull() & F.col("start_time").isNotNull())
+    acct = calls.filter(F.col("customer_domain").isNotNull())
     per_time = acct.groupBy("customer_domain", "start_time").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.size("action_items")).alias("_k"))
     out = per_time.groupBy("customer_domain").agg(
         F.sum("_n").alias("n_calls"),
         F.sum("_k").alias("n_action_items"),
-        (F.sum("_k") - F.max_by("_k", "start_time")).alias("n_followed_up"))
+        F.coalesce(F.sum(F.when(F.col("start_time").isNotNull(), F.col("_k"))) - F.max_by("_k", "start_time"),
+                   F.lit(0)).alias("n_followed_up"))
     return out.withColumn("follow_up_rate", F.when(
         F.col("n_action_items") > 0, round_half_up(F.col("n_followed_up") / F.col("n_action_items"), 3)))
 

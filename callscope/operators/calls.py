@@ -33,7 +33,7 @@ def participant_domains(info: DataFrame) -> DataFrame:
     """Per folder: participant count (repeats counted) and sorted distinct domains."""
     return info.select(
         "folder_id",
-        F.coalesce(F.size("all_emails"), F.lit(0)).cast("int").alias("n_participants"),
+        F.size(C.empty_if_null("all_emails")).cast("int").alias("n_participants"),
         C.email_domains("all_emails").alias("domains"),
     ).withColumn("n_domains", F.size("domains").cast("int"))
 
@@ -74,7 +74,7 @@ def _with_info_columns(rows: DataFrame, config: CallConfig) -> DataFrame:
     domains = C.email_domains("all_emails")
     return (rows.withColumn("_domains", domains)
             .withColumn("duration_min", F.col("duration"))
-            .withColumn("n_participants", F.coalesce(F.size("all_emails"), F.lit(0)).cast("int"))
+            .withColumn("n_participants", F.size(C.empty_if_null("all_emails")).cast("int"))
             .withColumn("n_domains", F.size("_domains").cast("int"))
             .withColumn("customer_domain", C.customer_domain("_domains", config))
             .withColumn("call_type", C.call_type("title", "n_domains", config))

@@ -13,7 +13,7 @@ from callscope.operators import calls as CL
 from callscope.operators import quality as QY
 from callscope.plans.common import calls, themed_calls
 from callscope.session import run_dir
-from callscope.sources.tables import read_table
+from callscope.sources.tables import read_table, read_with_extra_keys
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -30,7 +30,7 @@ def load_sentences(spark: SparkSession, root: str) -> DataFrame:
 def load_attendance(spark: SparkSession, root: str) -> DataFrame:
     """Write the attendance table and return it."""
     out = os.path.join(run_dir(spark, "load_attendance"), "attendance")
-    return _write_and_read(spark, QY.attendance_events(read_table(spark, root, "attendance")), out)
+    return _write_and_read(spark, QY.attendance_events(read_with_extra_keys(spark, root, "attendance")), out)
 
 
 def merge_sentence_table(spark: SparkSession, table_dir: str, incoming: DataFrame, version: int) -> str:

@@ -55,7 +55,7 @@ FOLLOW_UP_RATE = """WITH i AS (SELECT i.folder_id, i.start_time,
                       lambda e: lower(string_split(e, '@')[-1])))), lambda d: d <> 'vendor.example')) AS customer_domain,
                   len(coalesce(s.action_items, [])) AS k
            FROM meeting_info i JOIN call_summaries s ON i.folder_id = s.folder_id),
-a AS (SELECT * FROM i WHERE customer_domain IS NOT NULL AND start_time IS NOT NULL),
+a AS (SELECT * FROM i WHERE customer_domain IS NOT NULL),
 l AS (SELECT customer_domain, max(start_time) AS last_start, count(*) AS n_calls FROM a GROUP BY customer_domain)
 SELECT a.customer_domain, l.n_calls, sum(a.k) AS n_action_items,
        sum(CASE WHEN a.start_time < l.last_start THEN a.k ELSE 0 END) AS n_followed_up,

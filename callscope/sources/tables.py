@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from callscope.sources.schemas import TABLES
 
@@ -19,6 +20,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def read_with_extra_keys(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table with its declared columns first and any others that its files hold."""
+    found = spark.read.option("mergeSchema", "true").parquet(table_path(root, name)).schema
+    extra = [f for f in found if f.name not in TABLES[name].names]
+    return spark.read.schema(StructType([*TABLES[name], *extra])).parquet(table_path(root, name))
+
+
 class CallTables:
     """Lazy accessors for the tables of one corpus root."""
 

@@ -56,3 +56,24 @@ def test_describe_fit_margin_matches_numpy(spark, data_dir):
     for name, value in [("mean", fit.mean()), ("std", fit.std(ddof=1)), ("min", fit.min()), ("max", fit.max()),
                         ("q25", np.quantile(fit, 0.25)), ("q50", np.quantile(fit, 0.5)), ("q75", np.quantile(fit, 0.75))]:
         assert got[name] == pytest.approx(value, abs=6e-4)
+
+
+def test_call_types_without_speakers_are_listed(spark):
+    from callscope.operators.speakers import approx_distinct_speakers
+
+    calls = spark.createDataFrame([("a", "support"), ("b", "internal")], "meeting_id string, call_type string")
+    heard = spark.createDataFrame([("a", "Ann"), ("a", "Bo"), ("b", None), ("x", "Cy")], "folder_id string, speaker_name string")
+    got = {r.call_type: r.n_speakers_approx for r in approx_distinct_speakers(heard, calls).collect()}
+    assert got == {"support": 2, "internal": 0, None: 3}
+    none = {r.call_type: r.n_speakers_approx for r in approx_distinct_speakers(heard.filter("false"), calls).collect()}
+    assert none == {"support": 0, "internal": 0, None: 0}
+
+
+def test_attendance_keeps_unknown_keys(spark, data_dir):
+    from callscope.session import run_dir
+
+    root = run_dir(spark, "test-attendance")
+    events = read_table(spark, os.path.join(data_dir, "sf0.001"), "attendance").selectExpr("*", "'web' AS platform")
+    events.write.parquet(f"{root}/attendance.parquet")
+    got = records.load_attendance(spark, root)
+    assert got.columns[-1] == "platform" and got.filter("platform = 'web'").count() == events.count()
