@@ -3,10 +3,12 @@
 BPE joins the best-scored neighbouring pieces first, from an agenda of
 candidate merges.  Here a keyed hash skips some candidates as they come up, so
 that one word gets several segmentations, all of which decode to the same
-text.  A skip depends only on the seed, the word, the variant and the place of
-the merge, so a run can be repeated exactly.  Each word has ``VARIANTS``
-segmentations, dealt to its occurrences by document and position; workers
-remember them, since words repeat.  At rate 0 the ids are those of the
+text.  A skip depends only on the seed, the word, the variant, the place and
+the piece of the merge, so a run can be repeated exactly.  Each word has
+``VARIANTS`` segmentations, dealt to its occurrences by document and position;
+workers remember them, since words repeat.  New words go through their agendas
+side by side, one merge of every word at a time; long words, which would hold
+up the others, go one by one.  At rate 0 the ids are those of the
 SentencePiece library.
 """
 
@@ -14,7 +16,9 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +33,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VARIANTS = 4
 SPACE = "▁"        # stands for a space inside pieces
+LONGEST = 32       # signs of a word that is segmented side by side with others
+TOGETHER = 8_192   # words side by side
+SLICE = 4_000_000  # signs of text that a task splits into words at once, besides a longer text
+NONE = np.iinfo(np.int32).max       # no merge
+
+
+def skipped(key, place, rank, limit: int):
+    """Whether the keyed hash skips the merge to piece ``rank`` at ``place``;
+    numbers or arrays."""
+    return ((key ^ place * 0x9E3779B1 ^ rank * 0x85EBCA77) * 0xC2B2AE3D >> 12 & 0xFFFF) < limit
 
 
 class Pieces:
-    """The pieces of a SentencePiece BPE model with byte fallback."""
+    """The pieces of a SentencePiece BPE model with byte fallback.
+
+    ``merges`` gives the rank of the piece that two neighbours join to, rank 0
+    having the best score; ``merged`` gives the id of each rank.
+    """
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -40,7 +58,6 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         n = range(model.get_piece_size())
         self.ids = {model.id_to_piece(i): i for i in n if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-        self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in n if model.is_byte(i)}
         self.values = [b""] * len(n)
         for piece, i in self.ids.items():
@@ -48,63 +65,120 @@ class Pieces:
         for value, i in self.bytes.items():
             self.values[i] = bytes([value])
 
-    def segment(self, word: str, key: int, rate: float) -> list[int]:
-        """Ids of one word, its spaces written as ``SPACE``."""
-        scores, limit = self.scores, int(rate * 65536)
-        parts: list[str] = list(word)
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        agenda = [(-scores[p], i, i + 1, p) for i, p in enumerate(map(str.__add__, parts, parts[1:])) if p in scores]
+        # A space sign that the text itself holds goes out as bytes, or it would come back as a space.
+        self.signs = {" " if p == SPACE else p: i for p, i in self.ids.items() if len(p) == 1}
+        joined = sorted((p for p in self.ids if len(p) > 1), key=lambda p: -model.get_score(self.ids[p]))
+        self.merged = np.array([self.ids[p] for p in joined])
+        self.merges = {self.ids[p[:cut]] << 32 | self.ids[p[cut:]]: rank for rank, p in enumerate(joined)
+                       for cut in range(1, len(p)) if p[:cut] in self.ids and p[cut:] in self.ids}
+        self.pairs = np.array(sorted(self.merges))
+        self.ranks = np.array([self.merges[pair] for pair in self.pairs.tolist()], np.int32)
+        self.by_code = np.full(0x110000, -1, np.int32)
+        for value in range(128):
+            self.by_code[value] = self.bytes[value]
+        for sign, i in self.signs.items():
+            self.by_code[ord(sign)] = i
+
+    def segment(self, word: str, key: int, limit: int) -> list[int]:
+        """Ids of one word, from an agenda kept as a heap."""
+        parts: list[int] = []
+        for sign in word:
+            parts += [self.signs[sign]] if sign in self.signs else [self.bytes[b] for b in sign.encode("utf-8", "surrogatepass")]
+        merges, end = self.merges, len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        agenda = [(merges[pair], i) for i, pair in enumerate(a << 32 | b for a, b in zip(parts, parts[1:])) if pair in merges]
         heapify(agenda)
-        end = len(parts)
         while agenda:
-            _, left, right, piece = heappop(agenda)
-            if after[left] != right or not parts[left] or parts[left] + parts[right] != piece:
-                continue
-            if limit and ((key ^ left * 0x9E3779B1 ^ len(piece) * 0x85EBCA77) * 0xC2B2AE3D >> 12 & 0xFFFF) < limit:
+            rank, left = heappop(agenda)
+            right = after[left]
+            if parts[left] < 0 or right == end or merges.get(parts[left] << 32 | parts[right]) != rank:
+                continue        # one of the two has been merged since
+            if skipped(key, left, rank, limit):
                 continue
-            parts[left], parts[right] = piece, ""
+            parts[left], parts[right] = int(self.merged[rank]), -1
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-                if (p := piece + parts[following]) in scores:
-                    heappush(agenda, (-scores[p], left, following, p))
+                if (pair := parts[left] << 32 | parts[following]) in merges:
+                    heappush(agenda, (merges[pair], left))
             previous = before[left]
-            if previous >= 0 and (p := parts[previous] + piece) in scores:
-                heappush(agenda, (-scores[p], previous, left, p))
-        out = []
-        for part in parts:
-            if part in self.ids:
-                out.append(self.ids[part])
-            elif part:
-                out += [self.bytes[b] for b in part.encode("utf-8", "surrogatepass")]
-        return out
+            if previous >= 0 and (pair := parts[previous] << 32 | parts[left]) in merges:
+                heappush(agenda, (merges[pair], previous))
+        return [part for part in parts if part >= 0]
+
+    def candidates(self, left: np.ndarray, right: np.ndarray, place) -> np.ndarray:
+        """Agenda entries (rank and place in one number) of neighbouring pieces; -1 is no piece."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at] * (LONGEST + 1) + place, NONE).astype(np.int32)
+
+    def segment_together(self, signs: np.ndarray, sizes: np.ndarray, keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``segment``, for words of up to ``LONGEST`` signs whose ids are
+        joined in ``signs``: the ids of all words and the number of each."""
+        n, width = len(sizes), int(sizes.max())
+        word = np.repeat(np.arange(n), sizes)
+        place = np.arange(len(signs)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        parts = np.full((width + 2, n), -1, np.int32)       # the last two rows stay empty: after the end, before the start
+        parts[place, word] = signs
+        after = np.repeat(np.arange(1, width + 3)[:, None], n, axis=1)
+        before = np.repeat(np.arange(-1, width + 1)[:, None], n, axis=1)
+        agenda = np.full((width + 2, n), NONE, np.int32)
+        agenda[:-2] = self.candidates(parts[:-2], parts[1:-1], np.arange(width)[:, None])
+        while True:
+            best = agenda.min(axis=0)
+            w = np.flatnonzero(best != NONE)
+            if not len(w):
+                break
+            rank, left = np.divmod(best[w].astype(np.int64), LONGEST + 1)
+            skip = skipped(keys[w], left, rank, limit)
+            agenda[left[skip], w[skip]] = NONE
+            w, rank, left = w[~skip], rank[~skip], left[~skip]
+            right, previous = after[left, w], before[left, w]
+            following = after[right, w]
+            parts[left, w], parts[right, w] = self.merged[rank], -1
+            after[left, w], before[following, w] = following, left
+            agenda[right, w] = NONE
+            agenda[left, w] = self.candidates(parts[left, w], parts[following, w], left)
+            agenda[previous, w] = self.candidates(parts[previous, w], parts[left, w], previous)
+        kept = parts.T >= 0
+        return parts.T[kept], kept.sum(axis=1)
 
 
 class Segmenter(dict):
-    """Remembers the ids of ``word`` in one variant, as little-endian bytes."""
+    """Remembers the ids of words in one variant, as little-endian bytes."""
 
     def __init__(self, pieces: Pieces, seed: int, rate: float):
         super().__init__()
-        self.pieces, self.seed, self.rate = pieces, seed, rate
+        self.pieces, self.seed, self.limit = pieces, seed & 0xFFFFFFFF, int(rate * 65536)
         glued = {p[i] for p in pieces.ids for i in range(1, len(p)) if p[i] in ".," and p[i - 1].isalpha()}
         self.marks = {m: np.array([pieces.ids[m]], "<u4").tobytes() for m in ".," if m in pieces.ids and m not in glued}
 
+    def stem(self, word: str) -> str:
+        """``word`` without a mark after its letters, where no piece joins the two."""
+        return word[:-1] if word[-1:] in self.marks and word[:-1].isalpha() else word
+
     def __missing__(self, word: str) -> bytes:
-        # A space sign that the text itself holds goes out as bytes, or it would come back as a space.
-        if word[-1:] in self.marks and word[:-1].isalpha():     # no piece joins a letter and a mark after it
-            return self[word[:-1]] + self.marks[word[-1]]
-        ids: list[int] = []
-        key = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"), self.seed & 0xFFFFFFFF)
-        for i, stretch in enumerate((" " + word).split(SPACE)):
-            if i:
-                ids += [self.pieces.bytes[b] for b in SPACE.encode()]
-            if stretch:
-                ids += self.pieces.segment(stretch.replace(" ", SPACE), key, self.rate)
-        out = np.array(ids, dtype="<u4").tobytes()
-        if len(self) < MOST_WORDS // VARIANTS:      # frequent words come early
-            self[word] = out
-        return out
+        return self[word[:-1]] + self.marks[word[-1]]       # ``learn`` has seen the stem
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Makes the ids of all ``words`` known; forgets earlier ones when there are too many."""
+        if len(self) > MOST_WORDS // VARIANTS:
+            self.clear()
+        new = sorted({self.stem(word) for word in words if word not in self} - self.keys(), key=len)
+        for start in range(0, len(new), TOGETHER):
+            some = new[start:start + TOGETHER]
+            keys = [xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"), self.seed) for word in some]
+            sizes = np.fromiter(map(len, some), np.int64, len(some)) + 1
+            codes = np.frombuffer("".join([" " + word for word in some]).encode("utf-32-le", "surrogatepass"), "<u4")
+            signs = self.pieces.by_code[codes]
+            alone = (np.minimum.reduceat(signs, np.cumsum(sizes) - sizes) < 0) | (sizes > LONGEST)
+            for i in np.flatnonzero(alone):
+                self[some[i]] = np.array(self.pieces.segment(" " + some[i], keys[i], self.limit), "<u4").tobytes()
+            if not alone.all():
+                ids, counts = self.pieces.segment_together(
+                    signs[np.repeat(~alone, sizes)], sizes[~alone], np.array(keys, np.int64)[~alone], self.limit)
+                ids, ends = ids.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
+                self.update(zip([some[i] for i in np.flatnonzero(~alone)], map(ids.__getitem__, map(slice, [0, *ends], ends))))
 
 
 def load(path: str, seed: int, rate: float) -> list[Segmenter]:
@@ -118,19 +192,29 @@ def load(path: str, seed: int, rate: float) -> list[Segmenter]:
     return store["segmenters"]
 
 
-def encode_text(text: str, segmenters: list[Segmenter], salt: int) -> np.ndarray:
-    """Ids of a whole text.  No piece holds a space after another sign, so the
+def words_of(text: str) -> list[str]:
+    """The words of ``text``.  No piece holds a space after another sign, so the
     text is cut there; a run of spaces stays with the word after it."""
     if not text:
-        return np.zeros(0, dtype="<u4")
+        return []
     if "  " in text or text[0] == " " or text[-1] == " ":
-        words = [w[1:] for w in re.findall(r" +[^ ]+| +$", " " + text)]
-    else:
-        words = text.split(" ")
-    n, out = len(segmenters), [b""] * len(words)
-    for i in range(n):
-        out[i::n] = map(segmenters[(i + salt) % n].__getitem__, words[i::n])
-    return np.frombuffer(b"".join(out), dtype="<u4")
+        return [w[1:] for w in re.findall(r" +[^ ]+| +$", " " + text)]
+    return text.split(" ")
+
+
+def encode_texts(texts: list[str], salts: list[int], segmenters: list[Segmenter]) -> list[np.ndarray]:
+    """Ids of whole texts; a text's salt sets which variant its first word gets."""
+    n = len(segmenters)
+    split = [words_of(text) for text in texts]
+    for v, segmenter in enumerate(segmenters):
+        segmenter.learn(set().union(*(words[(v - salt) % n::n] for words, salt in zip(split, salts))))
+    out = []
+    for words, salt in zip(split, salts):
+        ids = [b""] * len(words)
+        for i in range(n):
+            ids[i::n] = map(segmenters[(i + salt) % n].__getitem__, words[i::n])
+        out.append(np.frombuffer(b"".join(ids), dtype="<u4"))
+    return out
 
 
 def encode(docs: DataFrame, model: str, seed: int = 1, rate: float = 0.1) -> DataFrame:
@@ -139,8 +223,11 @@ def encode(docs: DataFrame, model: str, seed: int = 1, rate: float = 0.1) -> Dat
     have no ids; repeated rows get the same ids; a null ``doc_id`` stays null."""
     def run(batch: pa.RecordBatch) -> dict:
         segmenters = load(model, seed, rate)
-        ids = [encode_text(text, segmenters, xxhash.xxh32_intdigest(str(doc_id), seed & 0xFFFFFFFF))
-               for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
+        salts = [xxhash.xxh32_intdigest(str(doc_id), seed & 0xFFFFFFFF) for doc_id in batch.column("doc_id").to_pylist()]
+        texts, ids = batch.column("text").to_pylist(), []
+        part = np.cumsum([len(text) for text in texts]) // SLICE
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+            ids += encode_texts(texts[start:end], salts[start:end], segmenters)
         offsets = np.cumsum([0, *map(len, ids)])
         return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))}

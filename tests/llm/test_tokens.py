@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from callscope.llm import packing, pieces, token_files
@@ -83,10 +84,17 @@ def test_without_dropout_ids_are_the_librarys():
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(FOLDER, "piece_bpe_32k.model")
-    library, segmenters = SentencePieceProcessor(model_file=path), pieces.load(path, 1, 0.0)
-    for _, text in texts():
-        if text and "\u2581" not in text:
-            assert pieces.encode_text(text, segmenters, 0).tolist() == library.encode(text)
+    plain = [text for _, text in texts() if text and "\u2581" not in text]
+    got = pieces.encode_texts(plain, [0] * len(plain), pieces.load(path, 1, 0.0))
+    assert [ids.tolist() for ids in got] == SentencePieceProcessor(model_file=path).encode(plain)
+
+
+def test_words_side_by_side_are_cut_as_one_by_one():
+    segmenter = pieces.Segmenter(pieces.Pieces(os.path.join(FOLDER, "piece_bpe_32k.model")), 7, 0.3)
+    segmenter.learn({word for _, text in texts() for word in pieces.words_of(text or "")} | {"", "a" * 31, "a" * 32, "\u2581b", "x\ny"})
+    for word, ids in segmenter.items():
+        key = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"), 7)
+        assert np.frombuffer(ids, "<u4").tolist() == segmenter.pieces.segment(" " + word, key, segmenter.limit)
 
 
 def test_empty_tables(spark):
