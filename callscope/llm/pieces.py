@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from callscope.llm.frames import map_batches, whole_texts
-from callscope.llm.vocabulary import MOST_WORDS, worker_store
+from callscope.llm.vocabulary import worker_store
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,7 +35,8 @@ VARIANTS = 4
 SPACE = "▁"        # stands for a space inside pieces
 LONGEST = 32       # signs of a word that is segmented side by side with others
 TOGETHER = 8_192   # words side by side
-SLICE = 4_000_000  # signs of text that a task splits into words at once, besides a longer text
+SLICE = 2_000_000  # signs of text that a task splits into words at once, besides a longer text
+REMEMBERED = 100_000       # words of one variant that a worker keeps; frequent ones are soon learned again
 NONE = np.iinfo(np.int32).max       # no merge
 
 
@@ -162,7 +163,7 @@ class Segmenter(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Makes the ids of all ``words`` known; forgets earlier ones when there are too many."""
-        if len(self) > MOST_WORDS // VARIANTS:
+        if len(self) > REMEMBERED:
             self.clear()
         new = sorted({self.stem(word) for word in words if word not in self} - self.keys(), key=len)
         for start in range(0, len(new), TOGETHER):
