@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +28,23 @@ def whole_texts(docs: DataFrame, *more: str) -> DataFrame:
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *more)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], ddl: str) -> DataFrame:
-    """Applies ``function`` to each Arrow batch; it returns the columns of ``ddl``."""
+def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``size`` bytes of ``text``, or one longer text."""
+    part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], ddl: str, size: int | None = None) -> DataFrame:
+    """Applies ``function`` to each Arrow batch, or to its ``slices`` of ``size``;
+    it returns the columns of ``ddl``."""
     schema = to_arrow_schema(T.DataType.fromDDL(ddl))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(function(batch), schema=schema)
+                for part in slices(batch, size) if size else [batch]:
+                    yield pa.RecordBatch.from_pydict(function(part), schema=schema)
 
     return df.mapInArrow(run, ddl)
 

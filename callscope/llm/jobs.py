@@ -43,7 +43,7 @@ def varied_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document under merge-dropout, with the digest
     of the text that they decode to."""
     model = vocabulary_file("piece_bpe_32k.model")
-    decoded = pieces.decode(pieces.encode(table(spark, root, "documents"), model), model)
+    decoded = pieces.encode(table(spark, root, "documents"), model, decoded=True)
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 

@@ -18,7 +18,6 @@ import re
 import sys
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ VARIANTS = 4
 SPACE = "▁"        # stands for a space inside pieces
 LONGEST = 32       # signs of a word that is segmented side by side with others
 TOGETHER = 8_192   # words side by side
-SLICE = 2_000_000  # signs of text that a task splits into words at once, besides a longer text
+SLICE = 2_000_000  # bytes of text that a task works on at once, or one longer text
 REMEMBERED = 100_000       # words of one variant that a worker keeps; frequent ones are soon learned again
 NONE = np.iinfo(np.int32).max       # no merge
 
@@ -218,33 +217,37 @@ def encode_texts(texts: list[str], salts: list[int], segmenters: list[Segmenter]
     return out
 
 
-def encode(docs: DataFrame, model: str, seed: int = 1, rate: float = 0.1) -> DataFrame:
+def texts_of(ids: list[np.ndarray], pieces: Pieces) -> list[str]:
+    """The exact texts behind ``ids``."""
+    value = pieces.values.__getitem__
+    return [b"".join(map(value, one.tolist()))[1:].decode("utf-8", "replace") for one in ids]
+
+
+def encode(docs: DataFrame, model: str, seed: int = 1, rate: float = 0.1, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for every row: the ids of its whole text, each
-    candidate merge skipped with probability ``rate``.  Null and empty texts
-    have no ids; repeated rows get the same ids; a null ``doc_id`` stays null."""
+    candidate merge skipped with probability ``rate``.  With ``decoded``, also
+    ``text``, decoded from the ids by the same task, to check the round trip.
+    Null and empty texts have no ids; repeated rows get the same ids; a null
+    ``doc_id`` stays null."""
     def run(batch: pa.RecordBatch) -> dict:
         segmenters = load(model, seed, rate)
         salts = [xxhash.xxh32_intdigest(str(doc_id), seed & 0xFFFFFFFF) for doc_id in batch.column("doc_id").to_pylist()]
-        texts, ids = batch.column("text").to_pylist(), []
-        part = np.cumsum([len(text) for text in texts]) // SLICE
-        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
-            ids += encode_texts(texts[start:end], salts[start:end], segmenters)
+        ids = encode_texts(batch.column("text").to_pylist(), salts, segmenters)
         offsets = np.cumsum([0, *map(len, ids)])
-        return {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
+        out = {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(
             pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))}
+        return out | {"text": texts_of(ids, segmenters[0].pieces)} if decoded else out
 
-    return map_batches(whole_texts(docs), run, "doc_id long, ids array<int>")
+    return map_batches(whole_texts(docs), run, "doc_id long, ids array<int>" + ", text string" * decoded, SLICE)
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
-    """Adds ``text``, the exact text behind ``ids``."""
+    """Adds ``text``, the exact text behind ``ids``; null ids give an empty text."""
     def run(batch: pa.RecordBatch) -> dict:
         store = worker_store()
         if model not in store:
             store[model] = Pieces(model)
-        value = store[model].values.__getitem__
-        texts = [b"".join(map(value, ids.tolist() if ids is not None else ()))[1:].decode("utf-8", "replace")
-                 for ids in (row.values.to_numpy() for row in batch.column("ids"))]
-        return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": texts}
+        ids = [row.values.to_numpy() if row.is_valid else np.zeros(0, int) for row in batch.column("ids")]
+        return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": texts_of(ids, store[model])}
 
     return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, text string")

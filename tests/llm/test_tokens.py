@@ -76,8 +76,9 @@ def test_merge_dropout_decodes_to_the_same_text(spark):
     assert sorted((r["doc_id"], r["text"]) for r in decoded) == sorted((i, t or "") for i, t in rows)
     by_id = {r["doc_id"]: list(r["ids"]) for r in decoded}
     assert len({tuple(by_id[i]) for i in range(2000, 2005)}) > 1      # copies, cut differently
-    again = pieces.encode(frame(spark, rows), model, seed=5, rate=0.3).collect()
+    again = pieces.encode(frame(spark, rows), model, seed=5, rate=0.3, decoded=True).collect()
     assert {r["doc_id"]: list(r["ids"]) for r in again} == by_id
+    assert sorted((r["doc_id"], r["text"]) for r in again) == sorted((i, t or "") for i, t in rows)
 
 
 def test_without_dropout_ids_are_the_librarys():
