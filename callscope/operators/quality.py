@@ -46,6 +46,13 @@ def merge_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[str
     return kept.unionByName(fresh)
 
 
+def quarantined_rows(rows: DataFrame, problems: DataFrame) -> DataFrame:
+    """The whole rows of one raw table whose folder has problems, with the list
+    of them as ``problems``; repeated rows stay repeated."""
+    listed = problems.groupBy("folder_id").agg(F.sort_array(F.collect_set("problem")).alias("problems"))
+    return rows.join(listed, "folder_id", "inner").select(*rows.columns, "problems")
+
+
 def call_record_problems(info: DataFrame, summaries: DataFrame) -> DataFrame:
     """(folder_id, problem) for every data problem of a call folder."""
     i = info.select("folder_id", "title", "start_time", "end_time", "all_emails", F.lit(True).alias("_i"))

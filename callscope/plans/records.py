@@ -52,11 +52,14 @@ def merge_sentences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_call_records(spark: SparkSession, root: str) -> DataFrame:
-    """Write the problem list (quarantine) and the clean call table apart; return the problems."""
+    """Write the problem list, the bad records themselves and the clean call
+    table apart; return the problems."""
     info = read_table(spark, root, "meeting_info")
     summaries = read_table(spark, root, "call_summaries")
     out = run_dir(spark, "validate_call_records")
     problems = _write_and_read(spark, QY.call_record_problems(info, summaries), os.path.join(out, "quarantine"))
+    for name, rows in (("quarantined_info", info), ("quarantined_summaries", summaries)):
+        QY.quarantined_rows(rows, problems).write.mode("errorifexists").parquet(os.path.join(out, name))
     clean = CL.build_calls(info, summaries).join(
         problems.selectExpr("folder_id AS meeting_id"), "meeting_id", "left_anti")
     clean.write.mode("errorifexists").parquet(os.path.join(out, "clean_calls"))
