@@ -97,3 +97,34 @@ def competitor_risk_accounts(health: DataFrame, themed_calls: DataFrame, thresho
     low = health.filter(F.col("health_score") < threshold).select("customer_domain", "health_score")
     return low.join(mentions, "customer_domain", "inner").select(
         "customer_domain", "health_score", "n_competitor_calls")
+
+
+def sentiment_slopes(calls: DataFrame) -> DataFrame:
+    """Per account: slope of the straight line through its calls' scores, in
+    points per week.  Accounts whose scored calls share one start time have none."""
+    weeks = F.unix_micros("start_time") / F.lit(7 * 86_400e6)
+    scored = calls.filter(F.col("customer_domain").isNotNull() & F.col("start_time").isNotNull()
+                          & F.col("sentiment_score").isNotNull())
+    return (scored.groupBy("customer_domain").agg(
+        F.count(F.lit(1)).alias("n_scored_calls"),
+        F.regr_slope("sentiment_score", weeks).alias("points_per_week"),
+        F.min("start_time").alias("_first"), F.max("start_time").alias("_last"))
+        .filter(F.col("_first") < F.col("_last")).select("customer_domain", "n_scored_calls", "points_per_week"))
+
+
+def account_risk(health: DataFrame, calls: DataFrame, threshold: float = 50.0) -> DataFrame:
+    """Every account's health beside its calls that mention competitors, its
+    calls ``inside_window`` of the incident, and its open action items: those of
+    its last call and of calls without a start time.  Counts are taken per
+    (account, start time) first, which splits a very large account."""
+    items = F.size(F.filter("action_items", lambda a: a.isNotNull()))
+    per_time = calls.filter(F.col("customer_domain").isNotNull()).groupBy("customer_domain", "start_time").agg(
+        F.count(F.when(topic_mentions("topics", "competit"), 1)).alias("_competitor"),
+        F.count(F.when(F.col("inside_window"), 1)).alias("_incident"), F.sum(items).alias("_items"))
+    counts = per_time.groupBy("customer_domain").agg(
+        F.sum("_competitor").alias("n_competitor_calls"), F.sum("_incident").alias("n_incident_calls"),
+        (F.coalesce(F.sum(F.when(F.col("start_time").isNull(), F.col("_items"))), F.lit(0))
+         + F.coalesce(F.max_by("_items", "start_time"), F.lit(0))).alias("n_open_items"))
+    return health.join(counts, "customer_domain").select(
+        "customer_domain", "health_score", F.coalesce(F.col("health_score") < threshold, F.lit(False)).alias("at_risk"),
+        "n_competitor_calls", "n_incident_calls", "n_open_items")

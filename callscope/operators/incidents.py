@@ -8,10 +8,11 @@ filtered scan with no shuffle of the call table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.columns import exact_avg, round_half_up
+from callscope.operators.trends import utc_date
 
 DEFAULT_PATTERN = "Detect Outage|INCIDENT:"
 
@@ -67,3 +68,39 @@ def incident_sentiment_shift(calls: DataFrame, window: DataFrame, digits: int =
         round_half_up(exact_avg(F.when(before, F.col("sentiment_score"))), digits).alias("baseline"),
         round_half_up(F.min(F.when(_inside(), F.col("sentiment_score"))), digits).alias("trough"),
     ))
+
+
+def with_inside_window(calls: DataFrame, window: DataFrame) -> DataFrame:
+    """Every call, with whether it starts ``inside_window``; false when there is no window."""
+    marked = calls.join(F.broadcast(window), _inside(), "left")
+    return marked.select(*calls.columns, F.col("window_start").isNotNull().alias("inside_window"))
+
+
+def account_impact(calls: DataFrame, window: DataFrame) -> DataFrame:
+    """Per account with a call inside the window: those calls, and its mean
+    score before and inside the window."""
+    before, score = F.col("start_time") < F.col("window_start"), F.col("sentiment_score")
+    return (_with_window(calls, window).filter(F.col("customer_domain").isNotNull() & (before | _inside()))
+            .groupBy("customer_domain").agg(
+                F.count(F.when(_inside(), 1)).alias("n_calls_in_window"),
+                exact_avg(F.when(before, score)).alias("score_before"),
+                exact_avg(F.when(_inside(), score)).alias("score_in_window"))
+            .filter(F.col("n_calls_in_window") > 0))
+
+
+def incident_recovery(calls: DataFrame, window: DataFrame, weekly: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per call type scored before the window: that mean, the first week of the
+    window below it, the first later week back at it, and the weeks between.
+    ``weekly`` is the weekly sentiment, labelled by each week's last day."""
+    baselines = (_with_window(calls, window).filter(F.col("start_time") < F.col("window_start"))
+                 .groupBy("call_type", "window_start", "window_end").agg(exact_avg("sentiment_score").alias("baseline"))
+                 .filter(F.col("baseline").isNotNull()))
+    week, mean = F.col("period_end"), F.col("sentiment_score")
+    overlaps = (week >= utc_date("window_start")) & (F.date_sub(week, 6) <= utc_date("window_end"))
+    # One row per week and call type is left here, so a window over a call type's weeks is small.
+    dip = F.min(F.when(overlaps & (mean < F.col("baseline") - tolerance), week)).over(Window.partitionBy("call_type"))
+    return (baselines.join(weekly, "call_type").withColumn("dip_start", dip)
+            .groupBy("call_type", "baseline", "dip_start")
+            .agg(F.min(F.when((week > F.col("dip_start")) & (mean >= F.col("baseline") - tolerance), week))
+                 .alias("recovered"))
+            .withColumn("weeks_below", (F.datediff("recovered", "dip_start") / 7).cast("int")))

@@ -46,7 +46,7 @@ def staff_speakers(per_speaker: DataFrame, calls: DataFrame) -> DataFrame:
 SALTS = 16      # keys over which one speaker's calls are spread
 
 
-def _mark_staff(per_speaker: DataFrame, staff: DataFrame) -> DataFrame:
+def mark_staff(per_speaker: DataFrame, staff: DataFrame) -> DataFrame:
     """Adds ``is_staff``.  A speaker heard on most calls, and rows without a
     name, are spread over ``SALTS`` keys; each staff name is repeated for all."""
     marked = staff.select("speaker_name", F.lit(True).alias("_staff"),
@@ -58,7 +58,7 @@ def _mark_staff(per_speaker: DataFrame, staff: DataFrame) -> DataFrame:
 
 def call_talk_totals(per_speaker: DataFrame, staff: DataFrame) -> DataFrame:
     """Per call: staff seconds and total seconds."""
-    return (_mark_staff(per_speaker, staff).groupBy("meeting_id").agg(
+    return (mark_staff(per_speaker, staff).groupBy("meeting_id").agg(
         F.sum(F.when(F.col("is_staff"), F.col("seconds")).otherwise(0.0)).alias("staff_seconds"),
         F.sum("seconds").alias("talk_seconds_total")))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.config import DEFAULT_CONFIG
+from callscope.config import DEFAULT_CONFIG, CallConfig
 from callscope.functions import columns as C
 from callscope.functions import themes as TH
 from callscope.operators import calls as CL
@@ -63,16 +63,16 @@ def key_moment_counts(spark: SparkSession, root: str) -> DataFrame:
     return CL.key_moment_counts(read_table(spark, root, "call_summaries"))
 
 
-def embedding_text(spark: SparkSession, root: str) -> DataFrame:
-    return CL.call_embedding_text(calls(spark, root))
+def embedding_text(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return CL.call_embedding_text(calls(spark, root, config))
 
 
-def earliest_calls(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    return S.earliest_calls(calls(spark, root), n)
+def earliest_calls(spark: SparkSession, root: str, n: int = 3, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.earliest_calls(calls(spark, root, config), n)
 
 
-def call_type_counts(spark: SparkSession, root: str) -> DataFrame:
-    return S.label_counts(calls(spark, root), "call_type")
+def call_type_counts(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.label_counts(calls(spark, root, config), "call_type")
 
 
 def theme_title_tier(spark: SparkSession, root: str) -> DataFrame:
@@ -80,53 +80,53 @@ def theme_title_tier(spark: SparkSession, root: str) -> DataFrame:
     return info.select("folder_id", TH.title_theme("title").alias("title_theme"))
 
 
-def theme_support_case(spark: SparkSession, root: str) -> DataFrame:
-    c = calls(spark, root)
+def theme_support_case(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    c = calls(spark, root, config)
     return c.filter(TH.is_ticket("title")).select("meeting_id", TH.ticket_theme("title", "topics").alias("ticket_theme"))
 
 
-def theme_account_call(spark: SparkSession, root: str) -> DataFrame:
-    c = calls(spark, root)
+def theme_account_call(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    c = calls(spark, root, config)
     return c.filter(TH.is_account_call("title")).select(
         "meeting_id", TH.account_theme("title", "topics").alias("account_theme"))
 
 
-def add_theme(spark: SparkSession, root: str) -> DataFrame:
-    return themed_calls(spark, root).select("meeting_id", "title", "call_type", "topics", "theme")
+def add_theme(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return themed_calls(spark, root, config).select("meeting_id", "title", "call_type", "topics", "theme")
 
 
-def theme_counts(spark: SparkSession, root: str) -> DataFrame:
-    return S.label_counts(themed_calls(spark, root), "theme")
+def theme_counts(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.label_counts(themed_calls(spark, root, config), "theme")
 
 
-def label_counts(spark: SparkSession, root: str) -> DataFrame:
+def label_counts(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
     """Calls per call type and per theme, largest first within each."""
-    return S.labels_counts(themed_calls(spark, root), ["call_type", "theme"])
+    return S.labels_counts(themed_calls(spark, root, config), ["call_type", "theme"])
 
 
-def theme_crosstab(spark: SparkSession, root: str) -> DataFrame:
-    return S.crosstab(themed_calls(spark, root), "theme", "call_type", S.CALL_TYPES)
+def theme_crosstab(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.crosstab(themed_calls(spark, root, config), "theme", "call_type", S.CALL_TYPES)
 
 
-def theme_examples(spark: SparkSession, root: str) -> DataFrame:
-    return S.theme_examples(themed_calls(spark, root))
+def theme_examples(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.theme_examples(themed_calls(spark, root, config))
 
 
-def theme_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return S.theme_sentiment(themed_calls(spark, root))
+def theme_sentiment(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.theme_sentiment(themed_calls(spark, root, config))
 
 
-def call_type_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return S.call_type_sentiment(calls(spark, root))
+def call_type_sentiment(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.call_type_sentiment(calls(spark, root, config))
 
 
-def topic_keyword_baseline(spark: SparkSession, root: str) -> DataFrame:
-    return S.topic_keyword_baseline(themed_calls(spark, root))
+def topic_keyword_baseline(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return S.topic_keyword_baseline(themed_calls(spark, root, config))
 
 
-def corpus_counts(spark: SparkSession, root: str) -> DataFrame:
+def corpus_counts(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row: calls, sentences, attendance events and distinct speakers."""
-    n_calls = calls(spark, root).agg(F.count(F.lit(1)).alias("n_calls"))
+    n_calls = calls(spark, root, config).agg(F.count(F.lit(1)).alias("n_calls"))
     utt = read_table(spark, root, "utterances").agg(
         F.count(F.lit(1)).alias("n_sentences"), F.count_distinct("speaker_name").alias("n_speakers"))
     att = read_table(spark, root, "attendance").agg(F.count(F.lit(1)).alias("n_attendance_events"))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.config import DEFAULT_CONFIG
+from callscope.config import DEFAULT_CONFIG, CallConfig
 from callscope.operators import accounts as A
 from callscope.operators import incidents as I
 from callscope.operators import lexicon as LX
@@ -27,7 +27,9 @@ from callscope.session import run_dir
 from callscope.sources.tables import read_table
 
 
-class _Outputs:
+class Outputs:
+    """The tables that one run writes."""
+
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.base = run_dir(spark, name)
@@ -44,13 +46,14 @@ class _Outputs:
         return self.spark.createDataFrame(self.rows, "output string, path string, n_rows long")
 
 
-def insights_job(spark: SparkSession, root: str) -> DataFrame:
+def insights_job(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
     """Themed calls, incident impact, account health, staff and talk-time balance."""
-    out = _Outputs(spark, "insights_job")
+    out = Outputs(spark, "insights_job")
     calls = out.write("themed_calls", add_theme(build_calls(
-        read_table(spark, root, "meeting_info"), read_table(spark, root, "call_summaries"))))
-    window = out.write("incident_window", I.incident_window(calls, DEFAULT_CONFIG.incident_pattern,
-                                                            DEFAULT_CONFIG.incident_window_days))
+        read_table(spark, root, "meeting_info"), read_table(spark, root, "call_summaries"), config), config))
+    window = out.write("incident_window", I.incident_window(calls, config.incident_pattern, config.incident_window_days))
+    out.write("incident_calls", I.incident_calls(calls, config.incident_pattern))
+    out.write("incident_blast_radius", I.incident_blast_radius(calls, window))
     out.write("incident_affected_accounts", I.incident_affected_accounts(calls, window))
     out.write("incident_sentiment_shift", I.incident_sentiment_shift(calls, window))
     out.write("weekly_sentiment", TR.sentiment_over_time(calls, "week"))
@@ -58,21 +61,21 @@ def insights_job(spark: SparkSession, root: str) -> DataFrame:
     out.write("weakest_accounts", A.weakest_accounts(health, 8))
     per_speaker = out.write("speaker_seconds", SP.speaker_seconds(read_table(spark, root, "utterances")))
     staff = out.write("staff_speakers", SP.staff_speakers(per_speaker, calls))
-    out.write("talk_time_balance", SP.talk_time_balance(per_speaker, staff, calls, DEFAULT_CONFIG.imbalance_threshold))
+    out.write("talk_time_balance", SP.talk_time_balance(per_speaker, staff, calls, config.imbalance_threshold))
     return out.summary()
 
 
-def sentiment_check_job(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_check_job(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sentences scored with the lexicon, compared with labels and call scores,
     summarised per call type and trended weekly."""
-    out = _Outputs(spark, "sentiment_check_job")
+    out = Outputs(spark, "sentiment_check_job")
     sentences = read_table(spark, root, "utterances")
     scored = out.write("scored_sentences", LX.score_sentences(sentences, read_table(spark, root, "valence_lexicon")))
     out.write("supplied_label_shares", S.label_shares(scored, "sentiment_type"))
     out.write("lexicon_label_shares", S.label_shares(scored, "lexicon_label"))
     out.write("agreement_rate", LX.agreement_rate(scored))
     calls = out.write("calls", build_calls(read_table(spark, root, "meeting_info"),
-                                           read_table(spark, root, "call_summaries")))
+                                           read_table(spark, root, "call_summaries"), config))
     per_call = out.write("call_lexicon_score", LX.call_lexicon_score(scored, calls))
     out.write("sentiment_correlation", LX.pearson(per_call, "lexicon_score", "sentiment_score"))
     out.write("call_type_sentiment", S.call_type_sentiment(calls))
@@ -80,11 +83,11 @@ def sentiment_check_job(spark: SparkSession, root: str) -> DataFrame:
     return out.summary()
 
 
-def theme_validation_job(spark: SparkSession, root: str) -> DataFrame:
+def theme_validation_job(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
     """Calls and themes, vectors, fit margins, borderline calls and clusters."""
-    out = _Outputs(spark, "theme_validation_job")
+    out = Outputs(spark, "theme_validation_job")
     calls = out.write("themed_calls", add_theme(build_calls(
-        read_table(spark, root, "meeting_info"), read_table(spark, root, "call_summaries"))))
+        read_table(spark, root, "meeting_info"), read_table(spark, root, "call_summaries"), config), config))
     emb, basis = VE.embed(call_embedding_text(calls), read_table(spark, root, "stop_words"))
     emb = out.write("embeddings", emb)
     vec = emb.join(calls.select("meeting_id", "title", "theme"), "meeting_id", "inner")
@@ -97,6 +100,3 @@ def theme_validation_job(spark: SparkSession, root: str) -> DataFrame:
     out.write("label_agreement_ami", V.adjusted_mutual_info(
         calls.select("meeting_id", "theme").join(clusters, "meeting_id"), "theme", "cluster"))
     return out.summary()
-
-
-

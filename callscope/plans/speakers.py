@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.config import DEFAULT_CONFIG
+from callscope.config import DEFAULT_CONFIG, CallConfig
 from callscope.operators import quantiles as Q
 from callscope.operators import speakers as SP
 from callscope.plans.common import calls, themed_calls, utterances
@@ -13,7 +13,7 @@ from callscope.session import materialize
 from callscope.sources.tables import read_table
 
 
-def _staff_inputs(spark: SparkSession, root: str):
+def staff_inputs(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG):
     """Per-(call, speaker) seconds, the staff set and the calls.
 
     Staff detection and the talk-time steps both read the speaker seconds
@@ -22,55 +22,57 @@ def _staff_inputs(spark: SparkSession, root: str):
     twice.  Both written tables are far smaller than the sentences.
     """
     per_speaker = materialize(SP.speaker_seconds(utterances(spark, root)), "speaker_seconds")
-    c = materialize(themed_calls(spark, root).select("meeting_id", "title", "call_type", "customer_domain", "theme"),
-                    "speaker_calls")
+    c = materialize(themed_calls(spark, root, config).select(
+        "meeting_id", "title", "start_time", "call_type", "customer_domain", "theme"), "speaker_calls")
     return per_speaker, SP.staff_speakers(per_speaker, c), c
 
 
-def staff_speakers(spark: SparkSession, root: str) -> DataFrame:
-    return _staff_inputs(spark, root)[1]
+def staff_speakers(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return staff_inputs(spark, root, config)[1]
 
 
-def talk_time_balance(spark: SparkSession, root: str, t: float = DEFAULT_CONFIG.imbalance_threshold) -> DataFrame:
-    per_speaker, staff, c = _staff_inputs(spark, root)
+def talk_time_balance(spark: SparkSession, root: str, t: float = DEFAULT_CONFIG.imbalance_threshold,
+                      config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    per_speaker, staff, c = staff_inputs(spark, root, config)
     return SP.talk_time_balance(per_speaker, staff, c, t)
 
 
-def talk_time_extremes(spark: SparkSession, root: str) -> DataFrame:
-    return SP.talk_time_extremes(talk_time_balance(spark, root))
+def talk_time_extremes(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return SP.talk_time_extremes(talk_time_balance(spark, root, config=config))
 
 
-def describe_talk_share(spark: SparkSession, root: str) -> DataFrame:
-    return Q.describe(materialize(talk_time_balance(spark, root).select("staff_share")), "staff_share")
+def describe_talk_share(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return Q.describe(materialize(talk_time_balance(spark, root, config=config).select("staff_share")), "staff_share")
 
 
-def approx_talk_share_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return SP.approx_share_deciles(talk_time_balance(spark, root))
+def approx_talk_share_quantiles(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return SP.approx_share_deciles(talk_time_balance(spark, root, config=config))
 
 
-def staff_talk_share(spark: SparkSession, root: str) -> DataFrame:
-    per_speaker, staff, c = _staff_inputs(spark, root)
+def staff_talk_share(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    per_speaker, staff, c = staff_inputs(spark, root, config)
     return SP.staff_talk_share(per_speaker, staff, c)
 
 
-def turn_talk_time_balance(spark: SparkSession, root: str, t: float = DEFAULT_CONFIG.imbalance_threshold) -> DataFrame:
-    per_speaker, staff, c = _staff_inputs(spark, root)
+def turn_talk_time_balance(spark: SparkSession, root: str, t: float = DEFAULT_CONFIG.imbalance_threshold,
+                           config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    per_speaker, staff, c = staff_inputs(spark, root, config)
     turns = SP.speaker_seconds(read_table(spark, root, "speaker_turns"), start="timestamp", end="end_time_ts")
     return SP.turn_talk_time_balance(turns, staff, c, t)
 
 
-def approx_distinct_speakers(spark: SparkSession, root: str) -> DataFrame:
-    return SP.approx_distinct_speakers(utterances(spark, root), calls(spark, root))
+def approx_distinct_speakers(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
+    return SP.approx_distinct_speakers(utterances(spark, root), calls(spark, root, config))
 
 
-def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_distribution(spark: SparkSession, root: str, config: CallConfig = DEFAULT_CONFIG) -> DataFrame:
     """Box-plot table of call sentiment score per call type.
 
     The quantile, whisker and outlier steps all read the scored calls, so the
     two columns they need are written once and read back, instead of each
     branch rebuilding the call table join.
     """
-    c = materialize(calls(spark, root).filter(F.col("sentiment_score").isNotNull())
+    c = materialize(calls(spark, root, config).filter(F.col("sentiment_score").isNotNull())
                     .select("call_type", "sentiment_score"), "sentiment_distribution")
     q = Q.exact_quantiles(c, "sentiment_score", [0.25, 0.5, 0.75], ["call_type"]).select(
         "call_type", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))

@@ -31,10 +31,11 @@ INCIDENT_SPAN = f"""WITH {CALLS_CTE}
 SELECT count(*) AS n_matches, min(start_time) AS first_start, max(start_time) AS last_start
 FROM calls WHERE {_MATCH}"""
 
-WINDOW_CTE = CALLS_CTE + f""",
+WINDOW = f""",
 win AS (SELECT ws AS window_start, ws + INTERVAL 21 DAY AS window_end
         FROM (SELECT min(start_time) AS ws FROM calls WHERE {_MATCH}) WHERE ws IS NOT NULL),
 inside AS (SELECT c.* FROM calls c, win WHERE c.start_time BETWEEN win.window_start AND win.window_end)"""
+WINDOW_CTE = CALLS_CTE + WINDOW
 
 INCIDENT_BLAST_RADIUS = f"""WITH {WINDOW_CTE}
 SELECT window_start, window_end, (SELECT count(DISTINCT customer_domain) FROM inside) AS n_affected_accounts
