@@ -39,11 +39,14 @@ def one_copy_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def merge_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert: incoming keys replace existing ones, repeated copies collapse to one."""
-    fresh = one_copy_per_key(incoming, keys)
+    return upsert(existing, one_copy_per_key(incoming, keys), keys)
+
+
+def upsert(existing: DataFrame | None, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """``fresh``, which holds each key once, and the existing rows of other keys."""
     if existing is None:
         return fresh
-    kept = existing.join(fresh.select(*keys), keys, "left_anti")
-    return kept.unionByName(fresh)
+    return existing.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
 
 
 def quarantined_rows(rows: DataFrame, problems: DataFrame) -> DataFrame:

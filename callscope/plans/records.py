@@ -3,16 +3,20 @@ and action-item analyses."""
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.operators import actions as AC
 from callscope.operators import attendance as AT
 from callscope.operators import calls as CL
 from callscope.operators import quality as QY
 from callscope.plans.common import calls, themed_calls
-from callscope.session import run_dir
+from callscope.session import materialize, run_dir, shared_dir
 from callscope.sources.tables import read_table, read_with_extra_keys
 
 
@@ -33,22 +37,49 @@ def load_attendance(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(spark, QY.attendance_events(read_with_extra_keys(spark, root, "attendance")), out)
 
 
-def merge_sentence_table(spark: SparkSession, table_dir: str, incoming: DataFrame, version: int) -> str:
-    """Merge ``incoming`` sentence rows into version ``version - 1`` of the keyed
-    table under ``table_dir`` and write version ``version``; returns its path."""
-    prev = os.path.join(table_dir, f"v{version - 1}")
-    existing = spark.read.parquet(prev) if version > 1 else None
-    merged = QY.merge_by_key(existing, incoming, ["meeting_id", "index"])
-    path = os.path.join(table_dir, f"v{version}")
-    merged.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def merge_sentences(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert delivered transcript rows into a new keyed sentence table."""
-    table_dir = run_dir(spark, "merge_sentences")
-    path = merge_sentence_table(spark, table_dir, QY.sentences(read_table(spark, root, "utterances")), 1)
-    return spark.read.parquet(path).select(*QY.SENTENCE_COLUMNS)
+def merged_sentences(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The keyed sentence table under ``table_dir`` as its last finished merge
+    left it, with each row's ``bucket``; None before the first merge."""
+    try:
+        merges = spark.read.parquet(os.path.join(table_dir, "merges"))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    # One row per bucket, whatever the number of sentences.
+    latest = merges.groupBy("bucket").agg(F.max("version").alias("version"))
+    rows = spark.read.parquet(os.path.join(table_dir, "rows"))
+    return rows.join(F.broadcast(latest), ["bucket", "version"], "left_semi").select(*QY.SENTENCE_COLUMNS, "bucket")
+
+
+def merge_sentence_table(spark: SparkSession, table_dir: str, incoming: DataFrame, buckets: int = 256) -> DataFrame:
+    """Merge ``incoming`` sentence rows into the keyed table under ``table_dir``,
+    made on first use, and return the merged table.
+
+    Calls are dealt to buckets, and only the buckets that a delivery touches are
+    written again, each as a new version.  A merge counts once its versions are
+    listed under ``merges``, so one that fails midway changes nothing, and
+    readers of the earlier version are not disturbed.  Merging the same rows
+    again leaves the table's content as it is."""
+    bucket = F.pmod(F.hash("meeting_id"), F.lit(buckets))
+    fresh = materialize(QY.one_copy_per_key(incoming, ["meeting_id", "index"]).withColumn("bucket", bucket), "delivery")
+    touched = fresh.select("bucket").distinct()
+    existing = merged_sentences(spark, table_dir)
+    if existing is not None:
+        existing = existing.join(F.broadcast(touched), "bucket", "left_semi").select(*fresh.columns)
+    version = time.time_ns()
+    (QY.upsert(existing, fresh, ["meeting_id", "index"]).hint("rebalance", "bucket")
+     .write.partitionBy("bucket").parquet(os.path.join(table_dir, "rows", f"version={version}")))
+    touched.withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "merges"))
+    return merged_sentences(spark, table_dir).select(*QY.SENTENCE_COLUMNS)
+
+
+def merge_sentences(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert delivered transcript rows into a keyed sentence table that lasts
+    between runs: ``table_dir``, or one in the shared folder for each ``root``."""
+    if table_dir is None:
+        table_dir = os.path.join(shared_dir(spark), "callscope", "sentence_table", hashlib.sha256(root.encode()).hexdigest())
+    return merge_sentence_table(spark, table_dir, QY.sentences(read_table(spark, root, "utterances")))
 
 
 def validate_call_records(spark: SparkSession, root: str) -> DataFrame:
