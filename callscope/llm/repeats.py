@@ -16,6 +16,8 @@ repeats that can exist are looked at:
    deep internal node.  Each node keeps its smallest id.  A group with more
    than ``CROWD`` distinct runs is split by longer prefixes, of ``window``
    words, at which a node is a pre-aggregated minimum.
+4. A document may hold the same run several times.  Only its first place is
+   fetched, and what is found there holds at the others too.
 
 Words are compared by 64-bit hashes of words and of word sequences.
 """
@@ -106,27 +108,29 @@ def find_runs(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _subtrees(runs: DataFrame, window: int) -> DataFrame:
-    """Windows of ``runs(prefix, doc_id, start, words)`` below a deep node that a
-    smaller id shares."""
+    """Windows of ``runs(prefix, doc_id, run, words)`` below a deep node that a
+    smaller id shares, as ``(doc_id, run, offset)``; ``run`` is where a run starts."""
+    columns = ["doc_id", "run", "offset"]
+
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: list[tuple[int, int]] = []
+        found: list[tuple[int, int, int]] = []
         for group in sorted_groups(frames, ["prefix"]):
             if group["doc_id"].min() < group["doc_id"].max():
-                suffixes = sorted((words[i:i + 8 * window], doc_id, start + i // 8)
-                                  for doc_id, start, words in zip(group["doc_id"], group["start"], group["words"])
+                suffixes = sorted((words[i:i + 8 * window], doc_id, run, i // 8)
+                                  for doc_id, run, words in zip(group["doc_id"], group["run"], group["words"])
                                   for i in range(0, len(words) - 8 * window + 1, 8))
                 node, owner = None, 0
-                for path, doc_id, start in suffixes:
+                for path, doc_id, run, offset in suffixes:
                     if path != node:                # the smallest id of a node comes first
                         node, owner = path, doc_id
                     elif doc_id > owner:
-                        found.append((doc_id, start))
+                        found.append((doc_id, run, offset))
             if len(found) > 50_000:
-                yield pd.DataFrame(found, columns=["doc_id", "start"])
+                yield pd.DataFrame(found, columns=columns)
                 found = []
-        yield pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["doc_id", "start"])
+        yield pd.DataFrame(np.array(found, np.int64).reshape(-1, 3), columns=columns)
 
-    return runs.repartition("prefix").sortWithinPartitions("prefix").mapInPandas(build, "doc_id long, start int")
+    return runs.repartition("prefix").sortWithinPartitions("prefix").mapInPandas(build, "doc_id long, run int, offset int")
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -137,7 +141,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     runs = materialize(runs.join(shared.select("prefix"), "prefix"), "shared-runs")
     key = ["prefix", "content", "windows"]
     firsts = materialize(runs.groupBy(*key).agg(F.min(F.struct("doc_id", "start")).alias("first")), "distinct-runs")
-    whole = runs.join(firsts, key).filter("doc_id > first.doc_id").select("doc_id", "start", "windows")
+    others = materialize(runs.join(firsts, key).filter("doc_id > first.doc_id OR start > first.start").select(
+        "doc_id", "start", "windows", F.when(F.expr("doc_id = first.doc_id"), F.col("first.start")).alias("run")), "other-places")
+    whole = others.filter("run IS NULL").select("doc_id", "start", "windows")
+    again = others.filter("run IS NOT NULL").select("doc_id", "run", "start").distinct()
 
     branching = firsts.groupBy("prefix").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("low"),
                                              F.max("first.doc_id").alias("high")).filter("low < high")
@@ -145,7 +152,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         "prefix", "first.start", "windows", (F.col("n") > CROWD).alias("crowded"))).alias("runs")))
 
     def fetch(batch: pa.RecordBatch) -> dict:
-        out: dict[str, list] = {k: [] for k in ("prefix", "crowded", "doc_id", "start", "words")}
+        out: dict[str, list] = {k: [] for k in ("prefix", "crowded", "doc_id", "run", "offset", "words")}
 
         def add(*row) -> None:
             for column, value in zip(out.values(), row):
@@ -159,19 +166,20 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 if r["crowded"]:
                     sequences = sequences or Sequences(hashes)
                     at = np.arange(start, stop)
-                    for i, longer in zip(at.tolist(), _signed(sequences.of(at, at + window)).tolist()):
-                        add(longer, True, doc_id, i, None)
+                    for i, longer in enumerate(_signed(sequences.of(at, at + window)).tolist()):
+                        add(longer, True, doc_id, start, i, None)
                 else:
-                    add(r["prefix"], False, doc_id, start, hashes[start:stop + window - 1].tobytes())
+                    add(r["prefix"], False, doc_id, start, 0, hashes[start:stop + window - 1].tobytes())
         return out
 
     fetched = materialize(map_batches(docs.join(wanted, "doc_id"), fetch,
-                                      "prefix long, crowded boolean, doc_id long, start int, words binary"), "run-words")
-    crowded = fetched.filter("crowded").select("prefix", "doc_id", "start")
+                                      "prefix long, crowded boolean, doc_id long, run int, offset int, words binary"), "run-words")
+    crowded = fetched.filter("crowded").select("prefix", "doc_id", "run", "offset")
     nodes = crowded.groupBy("prefix").agg(F.min("doc_id").alias("owner"))
-    single = _subtrees(fetched.filter("NOT crowded").drop("crowded"), window).unionByName(
-        crowded.join(nodes, "prefix").filter("doc_id > owner").select("doc_id", "start"))
-    return whole.unionByName(single.withColumn("windows", F.lit(1)))
+    found = materialize(_subtrees(fetched.filter("NOT crowded").drop("crowded", "offset"), window).unionByName(
+        crowded.join(nodes, "prefix").filter("doc_id > owner").select("doc_id", "run", "offset")), "shared-windows")
+    single = found.withColumn("start", F.col("run")).unionByName(found.join(again, ["doc_id", "run"]))
+    return whole.unionByName(single.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("windows")))
 
 
 def _covered(n_words: int, repeats, window: int) -> np.ndarray:
