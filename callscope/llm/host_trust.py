@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from callscope.session import materialize
 
 DAMPING = 0.85
-ROUNDS = 12             # of propagation; what is left to move is under DAMPING ** ROUNDS
-CUT = 4                 # rounds between written tables
+TOLERANCE = 1e-6        # what all further propagation may add to all hosts together
+CUT = 8                 # rounds between written tables
 MARGIN = 0.5
 SALTS = 16              # parts of a host's pages when they meet its verdict
 
@@ -68,7 +68,11 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds(host, trust, distrust)``.  Trust
-    is split evenly over a host's outgoing links, distrust over its incoming ones."""
+    is split evenly over a host's outgoing links, distrust over its incoming ones.
+
+    Propagation goes on until it has converged.  Each round moves at most
+    ``DAMPING`` times what the one before moved, so the change since the last
+    written table bounds all that is still to come."""
     out_degree = edges.groupBy("source").agg(F.count("*").alias("n"))
     in_degree = edges.groupBy("target").agg(F.count("*").alias("n"))
     forward = edges.join(out_degree, "source").select(
@@ -77,13 +81,18 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("t"), (1 / F.col("n")).alias("d"))
     ways = materialize(forward.unionByName(backward), "host-links")
     start = materialize(seeds, "host-seeds")
-    now = start
-    for number in range(1, ROUNDS + 1):
-        moved = ways.join(now, "host").select(F.col("to").alias("host"), (F.col("t") * F.col("trust") * DAMPING).alias("trust"),
-                                              (F.col("d") * F.col("distrust") * DAMPING).alias("distrust"))
-        now = start.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if number % CUT == 0:
-            now = materialize(now, "host-trust")
+    now, left = start, float("inf")
+    while left > TOLERANCE:
+        before = now
+        for _ in range(CUT):
+            moved = ways.join(now, "host").select(F.col("to").alias("host"), (F.col("t") * F.col("trust") * DAMPING).alias("trust"),
+                                                  (F.col("d") * F.col("distrust") * DAMPING).alias("distrust"))
+            now = start.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        now = materialize(now, "host-trust")
+        earlier = before.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
+        change = now.join(earlier, "host", "left").agg(F.sum(
+            F.abs(F.col("trust") - F.coalesce("t", F.lit(0.0))) + F.abs(F.col("distrust") - F.coalesce("d", F.lit(0.0))))).first()[0]
+        left = (change or 0.0) * DAMPING ** CUT / (1 - DAMPING ** CUT)
     return now
 
 

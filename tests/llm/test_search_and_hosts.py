@@ -51,7 +51,7 @@ def test_rules_and_host_standing(spark):
     assert host_trust.judge_pages(pages.filter("false"), RULES).count() == 0
 
 
-def test_spread_matches_power_iteration(spark):
+def test_spread_matches_the_converged_solution(spark):
     edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = {"a": (1.0, 0.0), "b": (0.0, 0.0), "c": (0.0, 1.0), "d": (0.0, 0.0)}
     got = host_trust.spread(spark.createDataFrame([(k, *v) for k, v in seeds.items()], "host string, trust double, distrust double"),
@@ -61,7 +61,5 @@ def test_spread_matches_power_iteration(spark):
     for column, ways in ((0, links), (1, links.T)):
         step = ways / np.maximum(ways.sum(1, keepdims=True), 1)
         start = np.array([seeds[n][column] for n in names])
-        now = start
-        for _ in range(host_trust.ROUNDS):
-            now = start + host_trust.DAMPING * now @ step
-        assert np.allclose([r[1 + column] for r in sorted(got.collect())], now)
+        converged = np.linalg.solve(np.eye(len(names)) - host_trust.DAMPING * step.T, start)
+        assert np.allclose([r[1 + column] for r in sorted(got.collect())], converged, rtol=0, atol=host_trust.TOLERANCE)
