@@ -19,8 +19,9 @@ DIGITS = 12     # hexadecimal digits of an anchor
 
 
 def anchors(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, in order.  A text of fewer
-    than ``K`` words is one anchor; one without words has none."""
+    """The smallest distinct anchor hashes of a text, in order.  A text without
+    a closed syncmer, which has at most ``K`` words, is one anchor; one without
+    words has none."""
     def chosen(pairs: Column) -> Column:
         return F.transform(
             F.filter(F.sequence(F.lit(0), F.size(pairs) - (K - 1)), lambda i: F.least(
@@ -31,8 +32,9 @@ def anchors(text: Column) -> Column:
         hashes = F.transform(words, lambda w: F.xxhash64(w))
         pairs = _let(hashes, lambda h: F.zip_with(
             F.slice(h, 1, F.size(h) - 1), F.slice(h, 2, F.size(h) - 1), lambda a, b: F.xxhash64(a, b)))
-        return (F.when(F.size(words) >= K, _let(pairs, chosen))
-                .when(F.size(words) > 0, F.array(F.xxhash64(F.array_join(words, " ")))))
+        whole = F.array(F.xxhash64(F.array_join(words, " ")))
+        return (F.when(F.size(words) >= K, _let(_let(pairs, chosen), lambda c: F.when(F.size(c) > 0, c).otherwise(whole)))
+                .when(F.size(words) > 0, whole))
 
     words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
     found = F.coalesce(_let(words, of), F.array().cast("array<bigint>"))

@@ -1,9 +1,10 @@
 import hashlib
+import random
 
 import pytest
 
 from callscope.llm import simhash, syncmers
-from tests.llm.rows import frame, texts
+from tests.llm.rows import frame, sentence, texts
 
 
 def test_edited_copies_and_likeness(spark):
@@ -26,6 +27,16 @@ def test_edited_copies_and_likeness(spark):
     assert all(r["near_edited"] > 0.3 > r["near_next"] for r in long_random)
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    rng = random.Random(2)
+    rows = [(100 * n + i, sentence(rng, n)) for n in range(1, 7) for i in range(12)] + [(900, "")]
+    got = syncmers.fingerprint_edits(frame(spark, rows)).collect()
+    prints = {r["doc_id"]: r["fingerprint"] for r in got}
+    assert [i for i, p in prints.items() if not p] == [900]
+    assert len(set(prints.values())) == len({t for _, t in rows})
+    assert all(r["near_next"] < 1 for r in got)
+
+
 def test_fingerprints_of_an_empty_table(spark):
     assert syncmers.fingerprint_edits(frame(spark, [])).count() == 0
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
