@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-import xxhash
 from tokenizers import Tokenizer
 
 from callscope.llm import packing, pieces, token_files
@@ -86,16 +85,33 @@ def test_without_dropout_ids_are_the_librarys():
 
     path = os.path.join(FOLDER, "piece_bpe_32k.model")
     plain = [text for _, text in texts() if text and "\u2581" not in text]
-    got = pieces.encode_texts(plain, [0] * len(plain), pieces.load(path, 1, 0.0))
+    got = pieces.encode_texts(plain, [0] * len(plain), pieces.load(path, 0.0))
     assert [ids.tolist() for ids in got] == SentencePieceProcessor(model_file=path).encode(plain)
 
 
 def test_words_side_by_side_are_cut_as_one_by_one():
-    segmenter = pieces.Segmenter(pieces.Pieces(os.path.join(FOLDER, "piece_bpe_32k.model")), 7, 0.3)
-    segmenter.learn({word for _, text in texts() for word in pieces.words_of(text or "")} | {"", "a" * 31, "a" * 32, "\u2581b", "x\ny"})
-    for word, ids in segmenter.items():
-        key = xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass"), 7)
-        assert np.frombuffer(ids, "<u4").tolist() == segmenter.pieces.segment(" " + word, key, segmenter.limit)
+    segmenter = pieces.Segmenter(pieces.Pieces(os.path.join(FOLDER, "piece_bpe_32k.model")), 0.3)
+    words = [word for _, text in texts() for word in pieces.words_of(text or "")] + ["", "a" * 31, "a" * 32, "\u2581b", "x\ny", "\ud800é"] * 9
+    keys = pieces.occurrence_keys(np.full(len(words), 7), np.arange(len(words)))
+    got = segmenter.segment(words, keys)
+    signs = segmenter.pieces.signs_of(words)
+    for word, key, ids, own in zip(words, keys.tolist(), *(np.split(x.values, x.starts[1:]) for x in (got, signs)), strict=True):
+        assert b"".join(segmenter.pieces.values[i] for i in own) == (" " + word).encode("utf-8", "surrogatepass")
+        assert ids.tolist() == segmenter.pieces.segment(own.tolist(), key, segmenter.limit)
+
+
+def test_each_occurrence_of_a_word_is_varied_on_its_own():
+    segmenter = pieces.load(os.path.join(FOLDER, "piece_bpe_32k.model"), 0.1)
+    for word in ("people", "information", "development"):
+        _, merges = segmenter.pieces.segment_all(segmenter.pieces.signs_of([word]), np.zeros(1, int), 0)
+        rank, place = np.divmod(merges.values, pieces.LONGEST + 1)
+        for keys in (pieces.occurrence_keys(np.arange(9000), np.zeros(9000)), pieces.occurrence_keys(np.full(9000, 5), np.arange(9000))):
+            untouched = ~pieces.skipped(keys[:, None], place, rank, segmenter.limit).any(axis=1)
+            assert abs(untouched.mean() - 0.9 ** len(rank)) < 0.03
+            ids = segmenter.segment([word] * 9000, keys)
+            assert len({tuple(x.tolist()) for x in np.split(ids.values, ids.starts[1:])}) > 4
+        texts_apart = pieces.encode_texts([word] * 500, list(range(500)), segmenter)
+        assert len({tuple(ids.tolist()) for ids in texts_apart}) > 4
 
 
 def test_empty_tables(spark):
