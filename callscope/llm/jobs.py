@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import (
-    host_trust, language, line_quality, packing, pieces, repeats, simhash, syncmers, token_files, vector_search)
+    host_trust, language, line_quality, packing, pieces, repeated_bytes, repeats, resampling, simhash, syncmers, token_files,
+    vector_search)
 from callscope.session import run_dir
 
 
@@ -83,3 +84,15 @@ def repeat_free_documents(spark: SparkSession, root: str) -> DataFrame:
     """What every document keeps when passages of earlier documents are cut."""
     kept = repeats.without_repeats(table(spark, root, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Ranks the tenth of the documents that looks most like the benchmark texts."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What every document keeps when all byte strings that occur twice are cut."""
+    kept = repeated_bytes.without_repeats(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
