@@ -36,14 +36,15 @@ from callscope.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CROWD = 2_000           # distinct runs that one suffix array holds of an anchor
+GRAM = 128              # bytes of the first anchors
+CROWD = 1_000           # distinct runs that one suffix array holds of an anchor
 STRETCH = 1 << 19       # bytes looked at together; places in it fit PLACE
 PLACE = np.uint64((1 << 20) - 1)
-SUFFIXES = 1 << 20      # in one suffix array, about
+SUFFIXES = 1 << 18      # in one suffix array, about
 MIX = np.uint64(0x9E3779B97F4A7C15)
-RUN = "anchor long, content long, windows int, doc_id long, digest long, start long, copied boolean"
 KEY = ["anchor", "content", "windows"]
 TEXT = ["doc_id", "digest"]         # tells texts apart even where ids are missing or shared
+PART = [*TEXT, "origin"]            # a part of a text that begins at the byte ``origin``
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -108,30 +109,18 @@ def _bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return (data[int(bounds[0]):int(bounds[-1])].to_pybytes() if data else b""), bounds[1:] - bounds[0]
 
 
-def find_runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """The runs of whole texts."""
+def find_runs(parts: DataFrame, window: int, gram: int) -> DataFrame:
+    """The runs of all ``parts(doc_id, digest, origin, copied, text)``; ``start``
+    counts from a part's begin."""
     def run(batch: pa.RecordBatch) -> dict:
         data, ends = _bytes_of(batch.column("text"))
-        doc_id, digest = (batch.column(c).to_numpy() for c in TEXT)
-        parts = [*_run_rows(data, ends, window, gram), tuple(np.zeros(0, np.int64) for _ in range(5))]
-        text, start, windows, anchor, content = map(np.concatenate, zip(*parts))
-        return {"anchor": anchor, "content": content, "windows": windows, "doc_id": doc_id[text], "digest": digest[text],
-                "start": start, "copied": np.zeros(len(text), bool)}
+        rows = [*_run_rows(data, ends, window, gram), tuple(np.zeros(0, np.int64) for _ in range(5))]
+        of, start, windows, anchor, content = map(np.concatenate, zip(*rows))
+        own = {c: batch.column(c).to_numpy(zero_copy_only=False)[of] for c in (*PART, "copied")}
+        return {"anchor": anchor, "content": content, "windows": windows, "start": start, **own}
 
-    return map_batches(texts, run, RUN, size=8 * STRETCH)
-
-
-def split_runs(runs: DataFrame, window: int, gram: int) -> DataFrame:
-    """Runs with longer anchors of the windows of ``runs``, which hold their ``bytes``."""
-    def run(batch: pa.RecordBatch) -> dict:
-        data, ends = _bytes_of(batch.column("bytes"))
-        own = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in (*TEXT, "start", "copied")}
-        parts = [*_run_rows(data, ends, window, gram), tuple(np.zeros(0, np.int64) for _ in range(5))]
-        of, start, windows, anchor, content = map(np.concatenate, zip(*parts))
-        return {"anchor": anchor, "content": content, "windows": windows, "doc_id": own["doc_id"][of],
-                "digest": own["digest"][of], "start": own["start"][of] + start, "copied": own["copied"][of]}
-
-    return map_batches(runs, run, RUN)
+    return map_batches(parts, run, "anchor long, content long, windows int, start long, doc_id long, digest long, "
+                       "origin long, copied boolean", size=8 * STRETCH)
 
 
 def sorted_suffixes(data: np.ndarray, least: int) -> np.ndarray:
@@ -169,6 +158,8 @@ def common_strings(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
     again = np.full(n, n, np.int64)                     # next place with the same byte before it
     same = before[grouped[1:]] == before[grouped[:-1]]
     again[grouped[:-1][same]] = grouped[1:][same]
+    earlier = np.full(n, -1, np.int64)                  # and the one before
+    earlier[grouped[1:][same]] = grouped[:-1][same]
     keys = before[grouped].astype(np.int64) * n + grouped
     ends = np.zeros(n + 1, bool)
     low, high = np.array([0]), np.array([n])
@@ -180,8 +171,10 @@ def common_strings(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
         last = last[~ends[moved[at[last]] + 1]]
         if not len(last):
             break
-        high, byte = moved[at[last]] + 1, before[at[last]].astype(np.int64)
-        low = np.searchsorted(keys, byte * n + np.repeat(low, size)[last])
+        at, begin = at[last], np.repeat(low, size)[last]
+        high, low = moved[at] + 1, moved[at]
+        several = earlier[at] >= begin                  # otherwise the byte's first place there is its last
+        low[several] = np.searchsorted(keys, before[at[several]].astype(np.int64) * n + begin[several])
         ends[high] = True
     return order, np.cumsum(ends[:n])
 
@@ -226,43 +219,47 @@ def _by_suffix_arrays(runs: DataFrame, window: int) -> DataFrame:
         build, "doc_id long, digest long, start long, windows int")
 
 
-def _with_bytes(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """``runs`` with the ``bytes`` that their windows cover."""
+def _with_bytes(parts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """``runs`` with the ``bytes`` that their windows cover; ``start`` now counts
+    from the text's begin."""
     place = ["anchor", "start", "windows", "copied"]
-    wanted = runs.groupBy(*TEXT).agg(F.collect_list(F.struct(*place)).alias("runs"))
+    wanted = runs.groupBy(*PART).agg(F.collect_list(F.struct(*place)).alias("runs"))
 
     def fetch(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {c: [] for c in (*place, *TEXT, "bytes")}
-        columns = [batch.column("doc_id"), batch.column("digest"), batch.column("text").cast(pa.binary()), batch.column("runs")]
-        for doc_id, digest, text, own in zip(*(c.to_pylist() for c in columns)):
+        columns = [*(batch.column(c) for c in PART), batch.column("text").cast(pa.binary()), batch.column("runs")]
+        for doc_id, digest, origin, text, own in zip(*(c.to_pylist() for c in columns)):
             for r in own:
-                for column, value in zip(out.values(), (*(r[c] for c in place), doc_id, digest,
-                                                        text[r["start"]:r["start"] + r["windows"] + window - 1])):
+                row = (r["anchor"], origin + r["start"], r["windows"], r["copied"], doc_id, digest,
+                       text[r["start"]:r["start"] + r["windows"] + window - 1])
+                for column, value in zip(out.values(), row):
                     column.append(value)
         return out
 
-    return map_batches(texts.join(wanted, TEXT), fetch, "anchor long, start long, windows int, copied boolean, "
+    return map_batches(parts.drop("copied").join(wanted, PART), fetch, "anchor long, start long, windows int, copied boolean, "
                        "doc_id long, digest long, bytes binary", size=8 * STRETCH)
 
 
-def repeated_windows(texts: DataFrame, window: int, gram: int = 64) -> DataFrame:
+def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """``(doc_id, digest, start, windows)``: runs of windows that also start elsewhere."""
-    runs, found = materialize(find_runs(texts, window, gram), "byte-runs"), []
+    gram, found = min(GRAM, window), []
+    parts = texts.select(*TEXT, F.lit(0).cast("long").alias("origin"), F.lit(False).alias("copied"), "text")
     while True:
+        runs = materialize(find_runs(parts, window, gram), "byte-runs")
         distinct = materialize(runs.groupBy(*KEY).agg(
-            F.min(F.struct(*TEXT, "start")).alias("place"), (F.bool_or("copied") | (F.count("*") > 1)).alias("copied")), "distinct-byte-runs")
-        copied = distinct.filter("copied").select(*KEY)
-        found.append(runs.filter("NOT copied").join(copied, KEY).select(*TEXT, "start", "windows"))
+            F.min(F.struct(*PART, "start")).alias("place"), (F.bool_or("copied") | (F.count("*") > 1)).alias("copied")), "distinct-byte-runs")
+        found.append(runs.filter("NOT copied").join(distinct.filter("copied").select(*KEY), KEY).select(
+            *TEXT, (F.col("origin") + F.col("start")).alias("start"), "windows"))
         anchors = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "shared-anchors")
-        shared = materialize(_with_bytes(texts, distinct.join(anchors, "anchor").select(
-            "anchor", "windows", "place.*", F.col("copied"), F.col("n")).withColumn(
-            "anchor", F.when(F.col("n") <= CROWD, F.col("anchor"))), window), "run-bytes")
+        shared = distinct.join(anchors, "anchor").select(
+            F.when(F.col("n") <= CROWD, F.col("anchor")).alias("anchor"), "windows", "place.*", "copied")
+        shared = materialize(_with_bytes(parts, shared, window), "run-bytes")
         found.append(materialize(_by_suffix_arrays(shared.filter("anchor IS NOT NULL"), window), "repeated-bytes"))
         crowded = shared.filter("anchor IS NULL")
         if gram == window or crowded.isEmpty():
             break
-        gram = min(window, 2 * gram)
-        runs = materialize(split_runs(crowded, window, gram), "split-byte-runs")
+        parts = crowded.select(*TEXT, F.col("start").alias("origin"), "copied", F.col("bytes").alias("text"))
+        gram += (window - gram + 1) // 2        # half as many anchors to choose from, so at most twice the runs
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
