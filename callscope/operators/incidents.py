@@ -104,3 +104,28 @@ def incident_recovery(calls: DataFrame, window: DataFrame, weekly: DataFrame, to
             .agg(F.min(F.when((week > F.col("dip_start")) & (mean >= F.col("baseline") - tolerance), week))
                  .alias("recovered"))
             .withColumn("weeks_below", (F.datediff("recovered", "dip_start") / 7).cast("int")))
+
+
+def incident_episodes(calls: DataFrame, pattern: str = DEFAULT_PATTERN, window_days: int = 21) -> DataFrame:
+    """Separate incidents: matching calls at most ``window_days`` apart belong to
+    one, which lasts so many days beyond its last call; with the accounts that
+    had any call in that time."""
+    reach = F.make_dt_interval(F.lit(window_days))
+    times = incident_calls(calls, pattern).filter(F.col("start_time").isNotNull())
+    # Calls of one day are never apart, so the window below orders one row per day.
+    day = utc_date("start_time") if window_days else F.col("start_time")
+    days = times.groupBy(day.alias("day")).agg(
+        F.min("start_time").alias("first"), F.max("start_time").alias("last"), F.count("*").alias("n"))
+    in_order = Window.orderBy("day")
+    apart = F.coalesce(F.col("first") > F.lag("last").over(in_order) + reach, F.lit(False))
+    episodes = (days.withColumn("apart", apart.cast("int")).withColumn("episode", F.sum("apart").over(in_order))
+                .groupBy("episode").agg(F.min("first").alias("window_start"), (F.max("last") + reach).alias("window_end"),
+                                        F.sum("n").alias("n_matches")))
+    # Episodes are at least window_days apart, so the time that calls span bounds their number.
+    inside = calls.select("customer_domain", "start_time").join(F.broadcast(episodes), _inside()).select(
+        "window_start", "customer_domain").filter("customer_domain IS NOT NULL").distinct()
+    accounts = inside.groupBy("window_start").agg(F.sort_array(F.collect_list("customer_domain")).alias("accounts"))
+    affected = F.coalesce("accounts", F.array().cast("array<string>"))
+    return episodes.join(accounts, "window_start", "left").select(
+        "window_start", "window_end", "n_matches", F.size(affected).cast("long").alias("n_affected_accounts"),
+        affected.alias("affected_accounts"))

@@ -9,10 +9,11 @@ call key) and to the staff set (by name).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import duration_seconds, strip_outer
+from callscope.config import DEFAULT_CONFIG
+from callscope.functions.columns import duration_seconds, empty_if_null, strip_outer
 
 
 def speaker_seconds(sentences: DataFrame, start: str = "time", end: str = "end_time",
@@ -195,3 +196,34 @@ def speaker_map_coverage(sentences: DataFrame, speaker_meta: DataFrame) -> DataF
 
 def _fold(name):
     return F.lower(strip_outer(name))
+
+
+def _name_key(parts: Column) -> Column:
+    """Last part of a name and the first letter of its first part; null without one."""
+    kept = F.filter(F.transform(parts, lambda p: F.regexp_replace(F.lower(p), "[^a-z]", "")), lambda p: p != "")
+    return F.when(F.size(kept) > 0, F.concat(F.element_at(kept, -1), F.lit(" "), F.substring(F.get(kept, F.lit(0)), 1, 1)))
+
+
+def staff_check(sentences: DataFrame, info: DataFrame, calls: DataFrame, staff: DataFrame,
+                company_domain: str = DEFAULT_CONFIG.company_domain) -> DataFrame:
+    """Per speaker: calls heard on, calls where an address of the company or of a
+    customer fits the name, and whether that contradicts the inferred staff list."""
+    def keys(own: bool) -> Column:
+        addresses = F.filter(F.concat(empty_if_null("all_emails"), empty_if_null("invitees")), lambda a: F.contains(a, F.lit("@")))
+        fitting = F.filter(addresses, lambda a: (F.lower(F.substring_index(a, "@", -1)) == company_domain) == own)
+        return F.transform(fitting, lambda a: _name_key(F.split(F.regexp_replace(a, "(?s)@[^@]*$", ""), "[.]")))
+
+    known = info.select(F.col("folder_id").alias("meeting_id"), keys(True).alias("ours"), keys(False).alias("theirs")).join(
+        calls.select("meeting_id"), "meeting_id")
+    heard = sentences.filter("speaker_name IS NOT NULL").select(F.col("folder_id").alias("meeting_id"), "speaker_name").distinct()
+    name = _name_key(F.split("speaker_name", r"\s+"))
+
+    def fits(addresses: str) -> Column:
+        return F.coalesce(F.array_contains(F.array_compact(addresses), F.col("name")), F.lit(False))
+
+    counted = heard.join(known, "meeting_id").withColumn("name", name).groupBy("speaker_name").agg(
+        F.count("*").alias("n_calls"), F.count_if(fits("ours")).alias("n_staff_calls"), F.count_if(fits("theirs")).alias("n_customer_calls"))
+    inferred = F.coalesce("inferred", F.lit(False))
+    return counted.join(staff.select("speaker_name", F.lit(True).alias("inferred")), "speaker_name", "left").select(
+        "speaker_name", "n_calls", "n_staff_calls", "n_customer_calls", inferred.alias("inferred_staff"),
+        F.when(inferred, (F.col("n_staff_calls") == 0) & (F.col("n_customer_calls") > 0)).otherwise(F.col("n_staff_calls") > 0).alias("contradicted"))

@@ -9,10 +9,10 @@ of periods, not of calls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.columns import round_half_up
+from callscope.functions.columns import round_half_up, strip_outer
 
 PERIODS = ("day", "week", "month", "quarter", "year")
 _STEP = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}
@@ -72,3 +72,22 @@ def sentiment_trend_pivot(trend: DataFrame, values=("external", "internal", "sup
     values = list(values)
     return (trend.groupBy("period_end").pivot("call_type", values)
             .agg(F.max(round_half_up("sentiment_score", digits))).orderBy("period_end"))
+
+
+def topic_trends(calls: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per topic and week: the calls that raise it, and how many were to be
+    expected from its share of all calls in the ``weeks`` before."""
+    timed = calls.filter(F.col("start_time").isNotNull()).select(
+        F.unix_date(period_start("start_time", "week")).alias("week"), "topics")
+    clean = F.array_distinct(F.transform("topics", lambda t: F.lower(strip_outer(t))))
+    per_topic = (timed.select("week", F.explode(clean).alias("topic")).filter("topic != ''")
+                 .groupBy("topic", "week").agg(F.count("*").alias("n_calls")))
+
+    def before(key: list[str], counted: str) -> Column:
+        return F.sum(counted).over(Window.partitionBy(*key).orderBy("week").rangeBetween(-7 * weeks, -7))
+
+    # One row per week, whatever the number of calls.
+    per_week = timed.groupBy("week").agg(F.count("*").alias("all_calls")).withColumn("all_before", before([], "all_calls"))
+    return per_topic.withColumn("topic_before", before(["topic"], "n_calls")).join(F.broadcast(per_week), "week").select(
+        "topic", period_end(F.date_from_unix_date("week"), "week").alias("week_end"), "n_calls",
+        F.when(F.col("all_before") > 0, F.coalesce("topic_before", F.lit(0)) / F.col("all_before") * F.col("all_calls")).alias("expected"))
