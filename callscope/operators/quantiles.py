@@ -3,16 +3,14 @@ group into one task.
 
 The exact ``percentile`` aggregate buffers every value of a group, which a
 hot group cannot afford.  Here the work is split so that no step holds more
-than a small bracket of distinct values:
+than a narrow bracket of distinct values:
 
 1. values are reduced to a frequency table (value, count) with map-side
    aggregation, so a value repeated a billion times is one row;
-2. an approximate sketch (``percentile_approx`` on a fine grid) gives, per
-   target rank, a bracket [lo, hi] that provably contains the exact order
-   statistic (its rank error is bounded by 1/accuracy);
-3. one pass counts the rows below each bracket, and only frequency rows
-   inside a bracket are ordered (a window per group and target) to find
-   the exact value at the target rank.
+2. a sketch (``percentile_approx``) gives two values around each quantile that
+   are certain to enclose it, since the sketch's rank error is bounded;
+3. one pass counts the rows below each bracket, and only the rows inside it,
+   at most one in 1,500 of a large group, are put in order.
 
 Quantile p uses position p * (n - 1) (zero-based) with linear interpolation
 between the two neighbouring order statistics.
@@ -20,79 +18,49 @@ between the two neighbouring order statistics.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GRID = 256
-ACCURACY = 20_000
-
+from callscope.session import materialize
 
-def exact_quantiles(df: DataFrame, value: str, probs, groups=(), grid: int = GRID,
-                    accuracy: int = ACCURACY) -> DataFrame:
+ACCURACY = 20_000
+REACH = 4 / ACCURACY        # a bracket's share of the rows to either side of its quantile
+FEW = 3 / REACH             # groups up to this size are put in order whole
+
+
+def bracketed(df: DataFrame, value: str, probs: list[float], groups: list[str]) -> DataFrame:
+    """The distinct values near each quantile: ``(groups, n, quantile, value,
+    count, below)``, where ``below`` counts the rows under the bracket."""
+    values = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("value"))
+    counts = materialize(values.groupBy(*groups, "value").agg(F.count("*").alias("count")), "value-counts")
+    around = [min(1.0, max(0.0, p + side)) for p in probs for side in (-REACH, REACH)]
+    sketch = materialize(values.groupBy(*groups).agg(
+        F.count("*").alias("n"), F.percentile_approx("value", around, ACCURACY).alias("around")), "quantile-brackets")
+    ends = F.array(*[F.struct(
+        F.lit(i).alias("quantile"),
+        F.when((F.col("n") > FEW) & F.lit(p > REACH), F.get("around", F.lit(2 * i))).alias("low"),
+        F.when((F.col("n") > FEW) & F.lit(p < 1 - REACH), F.get("around", F.lit(2 * i + 1))).alias("high"))
+        for i, p in enumerate(probs)])
+    ranges = sketch.select(*groups, "n", F.inline(ends))
+    each = counts.join(ranges, groups) if groups else counts.crossJoin(F.broadcast(ranges))
+    key = [*groups, "quantile"]
+    below = each.filter("value < low").groupBy(*key).agg(F.sum("count").alias("below"))
+    inside = each.filter("(low IS NULL OR value >= low) AND (high IS NULL OR value <= high)").drop("low", "high")
+    return inside.join(below, key, "left").withColumn("below", F.coalesce("below", F.lit(0).cast("long")))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs, groups=()) -> DataFrame:
     """One row per group: ``n`` and one column ``q<i>`` per entry of ``probs``."""
-    groups = list(groups)
-    probs = [float(p) for p in probs]
-    vals = df.filter(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    freq = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
-
-    grid_probs = [j / grid for j in range(grid + 1)]
-    stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", grid_probs, accuracy).alias("_g"),
-    )
-    # Target ranks (zero-based): floor and ceil of p * (n - 1) for each p.
-    margin = 1.0 / accuracy + 1.0 / grid
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("n") - 1)
-        for side, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            j_lo = F.floor((F.try_divide(r, F.col("n")) - margin) * grid) - 1
-            j_hi = F.ceil((F.try_divide(r + 1, F.col("n")) + margin) * grid) + 1
-            targets.append(F.struct(
-                F.lit(f"{i}{side}").alias("tid"),
-                r.cast("long").alias("r"),
-                F.when(j_lo >= 0, F.get(F.col("_g"), j_lo.cast("int"))).alias("lo"),
-                F.when(j_hi <= grid, F.get(F.col("_g"), j_hi.cast("int"))).alias("hi"),
-            ))
-    stats = stats.select(*groups, "n", F.array(*targets).alias("_t"))
-
-    if groups:
-        keyed = freq.join(stats, groups, "inner")
-    else:
-        keyed = freq.crossJoin(F.broadcast(stats))
-
-    # Rows strictly below each bracket, per group and target.
-    below_cols = [
-        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_t")[k]["lo"], F.col("_cnt"))), F.lit(0)).alias(f"_b{k}")
-        for k in range(len(targets))
-    ]
-    below = keyed.groupBy(*groups).agg(*below_cols)
-    below_long = below.select(*groups, F.explode(F.array(*[
-        F.struct(F.lit(f"{i}{side}").alias("tid"), F.col(f"_b{2 * i + s}").alias("below"))
-        for i in range(len(probs)) for s, side in enumerate(("lo", "hi"))
-    ])).alias("_b")).select(*groups, "_b.tid", "_b.below")
-
-    inside = keyed.select(*groups, "_v", "_cnt", F.explode(F.filter(
-        "_t", lambda t: (t["lo"].isNull() | (F.col("_v") >= t["lo"])) & (t["hi"].isNull() | (F.col("_v") <= t["hi"]))
-    )).alias("_tt")).select(*groups, "_v", "_cnt", "_tt.tid", "_tt.r")
-
-    w = Window.partitionBy(*groups, "tid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.join(below_long, [*groups, "tid"], "inner").withColumn(
-        "_cum", F.col("below") + F.sum("_cnt").over(w))
-    picked = ranked.groupBy(*groups, "tid").agg(F.min(F.when(F.col("_cum") > F.col("r"), F.col("_v"))).alias("_x"))
-
-    pivot_vals = [f"{i}{side}" for i in range(len(probs)) for side in ("lo", "hi")]
-    wide = picked.groupBy(*groups).pivot("tid", pivot_vals).agg(F.first("_x"))
-    out = stats.select(*groups, "n").join(wide, groups, "left") if groups else stats.select("n").crossJoin(wide)
-    cols = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("n") - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"{i}lo"), F.col(f"{i}hi")
-        cols.append((lo + frac * (hi - lo)).alias(f"q{i}"))
-    return out.select(*groups, "n", *cols)
+    groups, probs = list(groups), [float(p) for p in probs]
+    in_order = Window.partitionBy(*groups, "quantile").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.get(F.array(*map(F.lit, probs)), F.col("quantile")) * (F.col("n") - 1)
+    ranked = bracketed(df, value, probs, groups).withColumn("up_to", F.col("below") + F.sum("count").over(in_order)).withColumn("at", position)
+    found = ranked.groupBy(*groups, "n", "quantile", "at").agg(
+        F.min(F.when(F.col("up_to") > F.floor("at"), F.col("value"))).alias("low"),
+        F.min(F.when(F.col("up_to") > F.ceil("at"), F.col("value"))).alias("high"))
+    exact = F.col("low") + (F.col("at") - F.floor("at")) * (F.col("high") - F.col("low"))
+    return found.groupBy(*groups).agg(F.coalesce(F.max("n"), F.lit(0).cast("long")).alias("n"), *[
+        F.max(F.when(F.col("quantile") == i, exact)).alias(f"q{i}") for i in range(len(probs))])
 
 
 def describe(df: DataFrame, value: str, digits: int = 3) -> DataFrame:
@@ -119,9 +87,3 @@ def describe(df: DataFrame, value: str, digits: int = 3) -> DataFrame:
     return out.select(
         "count", r("mean").alias("mean"), r("std").alias("std"), r("min").alias("min"),
         r("q0").alias("q25"), r("q1").alias("q50"), r("q2").alias("q75"), r("max").alias("max"))
-
-
-def interpolation_positions(n: int, p: float) -> tuple[int, int, float]:
-    """Zero-based neighbouring ranks and weight for quantile p of n values."""
-    pos = p * (n - 1)
-    return math.floor(pos), math.ceil(pos), pos - math.floor(pos)
