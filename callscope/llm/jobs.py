@@ -49,8 +49,8 @@ def varied_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 
 def syncmer_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every document beside those of an edited copy and its neighbour."""
-    return syncmers.fingerprint_edits(table(spark, root, "documents"))
+    """Fingerprint of every document."""
+    return syncmers.fingerprints(table(spark, root, "documents"))
 
 
 # Rules on crawled URLs: host and path, and the verdict where they fit.

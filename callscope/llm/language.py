@@ -165,7 +165,7 @@ class Scorer(dict):
         logs = sums[cuts[1:]] - sums[cuts[:-1]]
         best = logs.argmax(axis=1)
         chance = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        lettered = [LETTERS.search(t) is not None for t in texts.to_pylist()]
+        lettered = [any(map(str.isalpha, t)) for t in texts.to_pylist()]
         return ([self.model.languages[b] if some else NO_LANGUAGE for b, some in zip(best, lettered)],
                 np.where(lettered, chance, 0.0))
 

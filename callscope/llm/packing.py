@@ -111,7 +111,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, sha
             break
         rows = packed.filter("NOT packed").drop("packed")
         before, left = left, rows.filter("offset = 0").count()
-        if number > 1 and left > 0.99 * before:     # sequences that no longer fit together
+        if left == before:          # no two sequences that met fit together
             done.append(rows.withColumn("packed", F.lit(True)))
             break
         tasks, number = max(1, -(-left // share)), number + 1

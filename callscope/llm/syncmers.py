@@ -2,115 +2,71 @@
 
 Words are hashed, and so is each pair of neighbouring words (an s-mer).  A run
 of ``K`` words is a closed syncmer if the smallest of its pair hashes is the
-first or the last.  Whether a run is chosen depends on its own words alone,
-so an edit moves no anchor outside the runs it touches.  A fingerprint holds
-the ``SIZE`` smallest anchor hashes of the whole text; the likeness of two
-fingerprints estimates the share of anchors that their texts have in common.
+first or the last.  Whether a run is chosen depends on its own words alone, so
+an edit moves no anchor outside the runs it touches.
+
+One anchor in ``EVERY``, picked by its hash, begins a new part of the text.  The
+fingerprint holds a hash of the words of every part, in order: whatever
+changes in a text changes its fingerprint, and what two texts have in common
+gives equal parts, wherever it stands in them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 K = 4           # words of a syncmer; its inner substrings are word pairs
-SIZE = 64       # anchors kept, all of them in texts with fewer
-DIGITS = 12     # hexadecimal digits of an anchor
+EVERY = 4       # anchors to a part, on average
+DIGITS = 12     # hexadecimal digits of a part's hash
+
+
+def _let(value: Column, body) -> Column:
+    """``body`` of ``value``, which is computed once."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
-def anchors(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, in order.  A text without
-    a closed syncmer, which has at most ``K`` words, is one anchor; one without
-    words has none."""
+def part_starts(hashes: Column) -> Column:
+    """Where the parts of a text begin, from 0, given the hashes of its words."""
     def chosen(pairs: Column) -> Column:
-        return F.transform(
-            F.filter(F.sequence(F.lit(0), F.size(pairs) - (K - 1)), lambda i: F.least(
-                F.get(pairs, i), F.get(pairs, i + (K - 2))) <= F.get(pairs, i + 1)),
-            lambda i: F.xxhash64(F.get(pairs, i), F.get(pairs, i + 1), F.get(pairs, i + (K - 2))))
-
-    def of(words: Column) -> Column:
-        hashes = F.transform(words, lambda w: F.xxhash64(w))
-        pairs = _let(hashes, lambda h: F.zip_with(
-            F.slice(h, 1, F.size(h) - 1), F.slice(h, 2, F.size(h) - 1), lambda a, b: F.xxhash64(a, b)))
-        whole = F.array(F.xxhash64(F.array_join(words, " ")))
-        return (F.when(F.size(words) >= K, _let(_let(pairs, chosen), lambda c: F.when(F.size(c) > 0, c).otherwise(whole)))
-                .when(F.size(words) > 0, whole))
+        def begins(i: Column) -> Column:
+            inner = [F.get(pairs, i + j) for j in range(K - 1)]
+            return (F.least(inner[0], inner[-1]) <= inner[1]) & (F.pmod(F.xxhash64(*inner), F.lit(EVERY)) == 0)
 
-    words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
-    found = F.coalesce(_let(words, of), F.array().cast("array<bigint>"))
-    return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda h: F.shiftrightunsigned(h, 64 - 4 * DIGITS)))), 1, SIZE)
+        return F.filter(F.sequence(F.lit(1), F.size(pairs) - (K - 1)), begins)
 
+    pairs = F.zip_with(F.slice(hashes, 1, F.size(hashes) - 1), F.slice(hashes, 2, F.size(hashes) - 1), lambda a, b: F.xxhash64(a, b))
+    return F.concat(F.array(F.lit(0)), F.when(F.size(hashes) > K, _let(pairs, chosen)).otherwise(F.array().cast("array<int>")))
 
-def _let(value: Column, body) -> Column:
-    """``body`` of ``value``, which is computed once."""
-    return F.get(F.transform(F.array(value), body), 0)
+
+def text_parts(text: Column) -> Column:
+    """The parts of a text in order, as an array of ``(start, mark)``: the number
+    of words before a part and the hash of its words.  A text without words,
+    or null, has none."""
+    def parts(hashes: Column) -> Column:
+        def cut(starts: Column) -> Column:
+            return F.transform(starts, lambda start, i: F.struct(start.alias("start"), F.shiftrightunsigned(F.xxhash64(F.slice(
+                hashes, start + 1, F.coalesce(F.get(starts, i + 1), F.size(hashes)) - start)), 64 - 4 * DIGITS).alias("mark")))
+
+        return F.when(F.size(hashes) > 0, _let(part_starts(hashes), cut))
+
+    words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
+    return F.coalesce(_let(F.transform(words, lambda w: F.xxhash64(w)), parts), F.array().cast("array<struct<start: int, mark: bigint>>"))
 
 
-def as_text(fingerprint: Column) -> Column:
-    """The anchors as hexadecimal numbers of equal width, joined."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), DIGITS, "0")), "")
+def as_text(marks: Column) -> Column:
+    """The parts' hashes as hexadecimal numbers of equal width, joined."""
+    return F.array_join(F.transform(marks, lambda h: F.lpad(F.lower(F.hex(h)), DIGITS, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two texts' anchors, from 0 to 1; 1 for
-    two texts without words."""
-    lowest = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_let(lowest, lambda x: F.size(
-        F.array_intersect(F.array_intersect(x, a), b)) / F.size(x)))
-
-
-def _range_of(value: Column, bounds: list[int]) -> Column:
-    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
-    table = F.array(*[F.lit(b).cast("long") for b in bounds])
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= value, at + step).otherwise(at))
-
-
-def with_next(docs: DataFrame, columns: list[str], ranges: int) -> DataFrame:
-    """Adds ``next_<column>`` of the row with the next larger ``doc_id``; the
-    last row's next is the first.  Ids are cut into ranges at actual ids, and
-    the first row of each range is also sent to the range before it, so every
-    range finds its neighbours alone."""
-    found = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(ranges)], 100 * ranges),
-                     F.min("doc_id")).first()
-    bounds = sorted({*(found[0] or []), found[1]} - {None})
-    if not bounds:
-        bounds = [0]
-    last = len(bounds)
-    own = F.struct(_range_of(F.col("doc_id"), bounds).alias("range"), F.lit(False).alias("extra"))
-    before = F.when(F.col("doc_id").isin(*bounds) if last <= 64 else F.array_contains(
-        F.array(*[F.lit(b).cast("long") for b in bounds]), F.col("doc_id")),
-        F.struct(F.when(own["range"] == 1, last).otherwise(own["range"] - 1).alias("range"), F.lit(True).alias("extra")))
-    dealt = docs.select("*", F.explode(F.array_compact(F.array(own, before))).alias("at")).select("*", "at.*").drop("at")
-    order = Window.partitionBy("range").orderBy("extra", "doc_id", *columns)
-    return dealt.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns]).filter("NOT extra").drop(
-        "range", "extra")
-
-
-def fingerprint_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Fingerprints of every whole text, of an edited copy and of its neighbour.
-
-    The edited copy has its last quarter (rounded down) of code points replaced
-    by the first as many of the next document by ``doc_id``, or by all of them.
-    Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, and the likeness of the text to the edited copy
-    (``near_edited``) and to the next document (``near_next``).  Null texts are
-    empty, and a lone document is its own neighbour.  Rows without ``doc_id``
-    have no place in the order and are left out; rows that share one follow
-    each other in the order of their texts.
-    """
-    ranges = ranges or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))      # several to a task even out
-    rows = docs.filter("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("marks", anchors(F.col("text"))), ["text", "marks"], ranges)
-    n = F.length("text")
-    quarter = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    # The generator keeps the optimizer from copying the edited text into each of its uses.
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), "marks", "next_marks", F.explode(F.array(edited)).alias("edited"))
-    rows = rows.select("*", F.explode(F.array(anchors(F.col("edited")))).alias("edited_marks"))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("marks")).alias("fingerprint"), as_text(F.col("edited_marks")).alias("edited_fingerprint"),
-        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
-        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"))
+    """The share of all distinct parts of two texts that both have, from 0 to 1;
+    1 for two texts without words."""
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
+
+
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``(doc_id, fingerprint, starts)`` of every row: the hashes of the text's
+    parts, and how many words come before each.  Null texts are empty."""
+    parts = docs.select("doc_id", F.explode(F.array(text_parts(F.col("text")))).alias("parts"))
+    return parts.select("doc_id", as_text(F.col("parts.mark")).alias("fingerprint"), F.col("parts.start").alias("starts"))

@@ -1,44 +1,58 @@
-import hashlib
 import random
+import re
+import struct
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from callscope.llm import simhash, syncmers
 from tests.llm.rows import frame, sentence, texts
 
 
-def test_edited_copies_and_likeness(spark):
-    rows = sorted(texts(), key=lambda r: (r[0], r[1] or ""))
-    got = syncmers.fingerprint_edits(frame(spark, rows), ranges=7).collect()
-    assert len(got) == len(rows)
-    by_id = {r["doc_id"]: r for r in got}
-    expected = []
-    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
-        text, following, r = text or "", following or "", by_id[doc_id]
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + following[:cut]
-        expected.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()))
-        assert 0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1
-        if edited == text and doc_id != 3006:       # that id has two rows
-            assert r["near_edited"] == 1 and r["fingerprint"] == r["edited_fingerprint"]
-    assert sorted((r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in got) == sorted(expected)
-    assert by_id[2000]["fingerprint"] == by_id[70]["fingerprint"] and by_id[2000]["near_next"] == 1
-    long_random = [by_id[i] for i, t in rows if i < 390 and len(t) > 400]
-    assert all(r["near_edited"] > 0.3 > r["near_next"] for r in long_random)
-
-
-def test_short_texts_have_fingerprints_of_their_own(spark):
-    rng = random.Random(2)
-    rows = [(100 * n + i, sentence(rng, n)) for n in range(1, 7) for i in range(12)] + [(900, "")]
-    got = syncmers.fingerprint_edits(frame(spark, rows)).collect()
-    prints = {r["doc_id"]: r["fingerprint"] for r in got}
-    assert [i for i, p in prints.items() if not p] == [900]
-    assert len(set(prints.values())) == len({t for _, t in rows})
-    assert all(r["near_next"] < 1 for r in got)
+def hashed(*values: int, seed: int = 42) -> int:
+    for v in values:
+        seed = xxhash.xxh64_intdigest(struct.pack("<Q", v % 2**64), seed)
+    return seed - 2**64 if seed >= 2**63 else seed
+
+
+def parts_of(text: str | None) -> tuple[str, list[int]]:
+    """A text's fingerprint and where its parts begin, word by word."""
+    words = [xxhash.xxh64_intdigest(w, 42) for w in re.findall(rb"[^ \t-\r]+", (text or "").encode())]
+    words = [w - 2**64 if w >= 2**63 else w for w in words]
+    pairs = [hashed(a, b) for a, b in zip(words, words[1:])]
+    starts = [0] if words else []
+    for i in range(1, len(words) - 3):
+        first, inner, last = pairs[i:i + 3]
+        if min(first, last) <= inner and hashed(first, inner, last) % 4 == 0:
+            starts.append(i)
+    ends = [*starts[1:], len(words)]
+    return "".join(f"{hashed(*words[a:b]) % 2**64 >> 16:012x}" for a, b in zip(starts, ends)), starts
+
+
+def test_parts_match_plain_loops(spark):
+    rows = texts() + [(4000 + n, sentence(random.Random(n), n)) for n in range(1, 9)]
+    got = sorted((r.doc_id, (r.fingerprint, r.starts)) for r in syncmers.fingerprints(frame(spark, rows)).collect())
+    assert got == sorted((i, parts_of(t)) for i, t in rows)
+
+
+def test_every_changed_word_changes_the_fingerprint(spark):
+    rng = random.Random(9)
+    words = sentence(rng, 5000).split()
+    rows = [(0, " ".join(words))]
+    for i in range(1, 60):
+        other = list(words)
+        other[rng.randrange(5000)] = "changed"
+        rows.append((i, " ".join(other)))
+    got = spark.createDataFrame(rows, "doc_id long, text string").select(
+        "doc_id", syncmers.text_parts(F.col("text"))["mark"].alias("marks")).cache()
+    assert got.select(syncmers.as_text(F.col("marks"))).distinct().count() == len({t for _, t in rows})
+    first = got.filter("doc_id = 0").select(F.col("marks").alias("first"))
+    assert got.crossJoin(first).agg(F.min(syncmers.likeness(F.col("marks"), F.col("first")))).first()[0] > 0.99
 
 
 def test_fingerprints_of_an_empty_table(spark):
-    assert syncmers.fingerprint_edits(frame(spark, [])).count() == 0
+    assert syncmers.fingerprints(frame(spark, [])).count() == 0
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
