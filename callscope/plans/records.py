@@ -76,10 +76,13 @@ def merge_sentence_table(spark: SparkSession, table_dir: str, incoming: DataFram
 
 def merge_sentences(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Upsert delivered transcript rows into a keyed sentence table that lasts
-    between runs: ``table_dir``, or one in the shared folder for each ``root``."""
+    between runs: ``table_dir``, or one in the shared folder for each ``root``.
+    Returns the merged rows of the keys that were delivered."""
     if table_dir is None:
         table_dir = os.path.join(shared_dir(spark), "callscope", "sentence_table", hashlib.sha256(root.encode()).hexdigest())
-    return merge_sentence_table(spark, table_dir, QY.sentences(read_table(spark, root, "utterances")))
+    delivered = QY.sentences(read_table(spark, root, "utterances"))
+    merged = merge_sentence_table(spark, table_dir, delivered)
+    return merged.join(delivered.select("meeting_id", "index").distinct(), ["meeting_id", "index"], "left_semi")
 
 
 def validate_call_records(spark: SparkSession, root: str) -> DataFrame:
