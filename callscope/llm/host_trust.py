@@ -57,22 +57,25 @@ def fitting_rule(rules: list[tuple[str, str]]) -> Column:
 def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct links ``(source, target)`` between different hosts: absolute
     links in the pages, and a host's name itself, which links a subdomain and
-    the domain it belongs to both ways."""
+    the domain it belongs to both ways, if that has pages of its own."""
     linked = pages.select(F.col("host").alias("source"), F.explode(F.array_distinct(
         F.regexp_extract_all("html", F.lit(LINK), 1))).alias("target")).select("source", _lower(F.col("target")).alias("target"))
     hosts = pages.select("host").distinct()
-    parents = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("target"))
+    parents = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("target")).join(
+        hosts.select(F.col("host").alias("target")), "target").select("source", "target")
     both = parents.unionByName(parents.select(F.col("target").alias("source"), F.col("source").alias("target")))
     return linked.unionByName(both).filter("source != target AND source != '' AND target != ''").distinct()
 
 
-def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, margin: float | None = None) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds(host, trust, distrust)``.  Trust
     is split evenly over a host's outgoing links, distrust over its incoming ones.
 
     Propagation goes on until it has converged.  Each round moves at most
     ``DAMPING`` times what the one before moved, so the change since the last
-    written table bounds all that is still to come."""
+    written table bounds all that is still to come.  With a ``margin``, it also
+    ends once no host's distrust can cross its trust by more than that, or fall
+    back, any more."""
     out_degree = edges.groupBy("source").agg(F.count("*").alias("n"))
     in_degree = edges.groupBy("target").agg(F.count("*").alias("n"))
     forward = edges.join(out_degree, "source").select(
@@ -93,6 +96,10 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         change = now.join(earlier, "host", "left").agg(F.sum(
             F.abs(F.col("trust") - F.coalesce("t", F.lit(0.0))) + F.abs(F.col("distrust") - F.coalesce("d", F.lit(0.0))))).first()[0]
         left = (change or 0.0) * DAMPING ** CUT / (1 - DAMPING ** CUT)
+        if margin is not None:
+            nearest = now.agg(F.min(F.abs(F.col("distrust") - F.col("trust") - margin))).first()[0]
+            if nearest is None or left < nearest:
+                break
     return now
 
 
@@ -109,7 +116,7 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str]], margin: float =
     seeds = judged.filter("host != ''").groupBy("host").agg(
         F.avg((F.coalesce("by.verdict", F.lit("")) == "allow").cast("double")).alias("trust"),
         F.avg((F.coalesce("by.verdict", F.lit("")) == "block").cast("double")).alias("distrust"))
-    standing = spread(seeds, host_edges(parsed)).filter(F.col("distrust") - F.col("trust") >= margin).select(
+    standing = spread(seeds, host_edges(parsed), margin).filter(F.col("distrust") - F.col("trust") >= margin).select(
         "host", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.lit("block").alias("standing"))
     salted = judged.withColumn("salt", F.pmod(F.xxhash64("page_id", "path"), F.lit(SALTS)).cast("int"))
     return salted.join(standing, ["host", "salt"], "left").select(

@@ -35,6 +35,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 NO_LANGUAGE = "und"
 RARE = 1e-7             # probability of a letter that no piece covers, in every language
 LIFT = 8.0              # keeps products of probabilities within a float's range: about 1 / (chance of a letter)
+FOREIGN = 3.0            # how much less likely than what was learned a letter may be on average, as a logarithm
 SPACE = "▁"
 
 
@@ -116,6 +117,10 @@ class LanguageModel:
                 lattice.count(self.chances, own, used)
             used = used[:-2] + 0.01
             self.chances[:-2] = used / used.sum(0)
+        # Log-probability of a letter in what each language was learned from.
+        letters = np.array([len(w.lstrip(SPACE)) for w in distinct])
+        logs = sum((own * np.log(lattice.forward(self.chances)[-1])).sum(axis=0) for lattice, own in lattices)
+        self.usual = logs / np.maximum(letters @ seen, 1) if distinct else np.zeros(0)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language, up to a common factor."""
@@ -128,11 +133,12 @@ class LanguageModel:
 
 
 class Scorer(dict):
-    """Row of ``table`` for each word, which the Python worker remembers."""
+    """Row of ``table`` for each word, which the Python worker remembers: its
+    scores and its number of letters."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model, self.table = model, np.zeros((1, len(model.languages)))
+        self.model, self.table = model, np.zeros((1, len(model.languages) + 1))
 
     def rows(self, parts: list[str]) -> np.ndarray:
         """Scores of space-separated parts of texts: the sum over their words."""
@@ -144,30 +150,32 @@ class Scorer(dict):
         for at in range(0, len(new), 20_000):
             some = new[at:at + 20_000]
             self.update(zip(some, range(len(self.table), len(self.table) + len(some))))
-            self.table = np.concatenate([self.table, self.model.word_scores(some)])
+            self.table = np.concatenate([self.table, np.column_stack([self.model.word_scores(some), list(map(len, some))])])
         counts = np.fromiter(map(len, words), np.int64, len(words))
         flat = self.table[np.fromiter((self[w] for ws in words for w in ws), np.int64, int(counts.sum()))]
         sums = np.concatenate([np.zeros((1, flat.shape[1])), np.cumsum(flat, axis=0)])
         ends = np.cumsum(counts)
         return sums[ends] - sums[ends - counts]
 
-    def texts(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its probability."""
+    def texts(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its probability among those
+        learned, and whether the text is about as likely as what was learned."""
         parts = [self._some(texts.slice(at, TEXTS)) for at in range(0, len(texts), TEXTS)]
-        return [x for p in parts for x in p[0]], np.concatenate([p[1] for p in parts] or [np.zeros(0)])
+        return ([x for p in parts for x in p[0]], np.concatenate([p[1] for p in parts] or [np.zeros(0)]),
+                np.concatenate([p[2] for p in parts] or [np.zeros(0, bool)]))
 
-    def _some(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    def _some(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         parts = pc.split_pattern(pc.utf8_lower(texts), " ")
         words = parts.flatten().dictionary_encode()
         each = self.rows(words.dictionary.to_pylist())[words.indices.to_numpy()]
         sums = np.concatenate([np.zeros((1, each.shape[1])), np.cumsum(each, axis=0)])
         cuts = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        logs = sums[cuts[1:]] - sums[cuts[:-1]]
+        logs, letters = np.split(sums[cuts[1:]] - sums[cuts[:-1]], [-1], axis=1)
         best = logs.argmax(axis=1)
         chance = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
         lettered = [any(map(str.isalpha, t)) for t in texts.to_pylist()]
         return ([self.model.languages[b] if some else NO_LANGUAGE for b, some in zip(best, lettered)],
-                np.where(lettered, chance, 0.0))
+                np.where(lettered, chance, 0.0), logs.max(axis=1) >= (self.model.usual[best] - FOREIGN) * letters[:, 0])
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -213,19 +221,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not model.languages:
             return {"doc_id": batch.column("doc_id"), "lang_pred": [NO_LANGUAGE] * batch.num_rows,
                     "score": [0.0] * batch.num_rows}
-        languages, scores = _scorer(model).texts(batch.column("text"))
+        languages, scores, _ = _scorer(model).texts(batch.column("text"))
         return {"doc_id": batch.column("doc_id"), "lang_pred": languages, "score": scores}
 
     return map_batches(whole_texts(docs), run, "doc_id long, lang_pred string, score double").select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` in a language that the model tells apart, with all
     their columns: texts without letters go, and those that no language
-    reaches the probability ``least`` for.  A model without languages keeps all."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(_scorer(model).texts(pa.array(texts.fillna("").tolist(), pa.string()))[1])
-
-    return docs.filter(score("text") >= least) if model.languages else docs
+    reaches the probability ``least`` for.  So do texts whose letters are far less
+    likely than those learned from, as in a language that was not learned.  A
+    model without languages keeps all."""
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        _, chance, usual = _scorer(model).texts(pa.array(texts.fillna("").tolist(), pa.string()))
+        return pd.Series((chance >= least) & usual)
+
+    return docs.filter(known("text")) if model.languages else docs

@@ -3,7 +3,7 @@
 Documents are written in ascending ``doc_id`` order.  Each range of ids is a
 shard, cut into blocks of about ``BLOCK`` tokens, and each block is compressed
 by Re-Pair: pairs of neighbouring ids that occur often are replaced by new
-symbols, round after round, until few pairs are frequent.
+symbols, round after round, until none is frequent.
 
 One row of the Parquet files is one block: ``shard`` and ``block`` (their order
 is the order of the documents), ``n_tokens``, ``doc_ids`` and ``doc_tokens``
@@ -35,7 +35,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 1 << 20
 FREQUENT = 32           # times a pair must occur in a block to become a rule
-WORTH = 200             # a round goes ahead if it can replace one symbol in so many
 FIRST_SYMBOL = 1 << 17  # new symbols start here, above every vocabulary's ids
 FILE = ("shard int, block int, n_tokens long, doc_ids binary, doc_tokens binary, "
         "rules binary, lengths binary, symbols binary")
@@ -55,7 +54,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         same = shown[bucket] == pairs
         wanted = np.bincount(bucket[same], minlength=BUCKETS) >= FREQUENT
         at = np.flatnonzero(same & wanted[bucket])
-        if len(at) * WORTH < len(symbols):
+        if not len(at):
             break
         # Of overlapping places in a row, every second one stays as it is.
         run_start = np.r_[True, np.diff(at) > 1]

@@ -57,3 +57,18 @@ def test_forward_pass_sums_all_segmentations():
     a, b = chance["a"] + rare, chance["b"] + rare
     total = language.Lattice(["aba"], pieces, 3).forward(model.chances)[-1, 0, 0] / language.LIFT ** 3
     assert abs(total - (a * b * a + chance["ab"] * a + chance["aba"])) < 1e-12
+
+
+def test_languages_that_were_not_learned_are_rejected(spark):
+    """Sentences made up for the test, in three languages to learn and four others."""
+    learned = {"en": "the weather is fine today and we go for a walk in the old town with our friends",
+               "de": "das wetter ist heute schön und wir gehen mit unseren freunden in der alten stadt spazieren",
+               "fr": "il fait beau aujourd'hui et nous allons nous promener dans la vieille ville avec nos amis"}
+    rows = [(4 * i + n, " ".join(text.split()[i % 5:] * 4), lang) for n, (lang, text) in enumerate(learned.items()) for i in range(60)]
+    others = ["Это обычное предложение на русском языке о погоде и природе", "これは天気についての普通の日本語の文章です",
+              "To jest zwykłe polskie zdanie o pogodzie i przyrodzie", "² ½ 12", "", None]
+    docs = spark.createDataFrame(rows + [(1000 + i, t, None) for i, t in enumerate(others)], "doc_id long, text string, lang string")
+    model = language.fit(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert sorted(r.doc_id for r in language.keep_identified(docs, model).collect()) == sorted(r[0] for r in rows)
+    none = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect() if r.doc_id >= 1003}
+    assert set(none.values()) == {"und"}
