@@ -38,37 +38,39 @@ FREQUENT = 32           # times a pair must occur in a block to become a rule
 FIRST_SYMBOL = 1 << 17  # new symbols start here, above every vocabulary's ids
 FILE = ("shard int, block int, n_tokens long, doc_ids binary, doc_tokens binary, "
         "rules binary, lengths binary, symbols binary")
-BUCKETS = 1 << 18
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(rules, lengths, symbols)`` of a block.  Each round looks at one pair
-    per hash bucket and replaces, from left to right, all that are frequent."""
-    symbols = ids.astype(np.uint32)
+    """``(rules, lengths, symbols)`` of a block.  Each round replaces, from left to
+    right, all pairs that are frequent.  A pair can only be frequent in the next
+    round if it holds a new symbol or was left over where pairs overlapped, so
+    only those places are counted again."""
+    symbols, look = ids.astype(np.uint32), np.ones(len(ids), bool)
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(FIRST_SYMBOL, np.uint32)
-    while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int32)
-        shown = np.zeros(BUCKETS, np.uint64)
-        shown[bucket] = pairs
-        same = shown[bucket] == pairs
-        wanted = np.bincount(bucket[same], minlength=BUCKETS) >= FREQUENT
-        at = np.flatnonzero(same & wanted[bucket])
-        if not len(at):
+    while True:
+        at = np.flatnonzero(look[:-1])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        _, number, count = np.unique(pairs, return_inverse=True, return_counts=True)
+        frequent = count[number] >= FREQUENT
+        if not frequent.any():
             break
+        at, pairs = at[frequent], pairs[frequent]
         # Of overlapping places in a row, every second one stays as it is.
         run_start = np.r_[True, np.diff(at) > 1]
         place = np.arange(len(at))
-        at = at[(place - np.maximum.accumulate(np.where(run_start, place, 0))) % 2 == 0]
-        used, number = np.unique(bucket[at], return_inverse=True)
-        new = np.stack([shown[used] >> np.uint64(32), shown[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
-        first = len(lengths)
+        chosen = (place - np.maximum.accumulate(np.where(run_start, place, 0))) % 2 == 0
+        look[:] = False
+        look[at[~chosen]] = True
+        at = at[chosen]
+        used, number = np.unique(pairs[chosen], return_inverse=True)
+        new = np.stack([used >> np.uint64(32), used & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        symbols[at] = len(lengths) + number
         rules.append(new)
         lengths = np.r_[lengths, lengths[new].sum(axis=1, dtype=np.uint32)]
-        symbols[at] = first + number
+        look[at] = look[np.maximum(at, 1) - 1] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols = symbols[keep]
+        symbols, look = symbols[keep], look[keep]
     return np.concatenate(rules), lengths[FIRST_SYMBOL:], symbols
 
 
