@@ -1,8 +1,10 @@
 """Lexicon sentiment heuristics on made-up sentences and a made-up lexicon."""
 
 import math
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from callscope.operators import lexicon as LX
 
@@ -73,3 +75,30 @@ def test_empty_lexicon_scores_zero(spark):
     lex = spark.createDataFrame([], "token string, valence double")
     got = {r.id: (r.lexicon_score, r.lexicon_label) for r in LX.score_sentences(sentences, lex).collect()}
     assert got == {"a": (0.0, "neutral"), "b": (0.0, "neutral")}
+
+
+def test_large_lexicon_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(LX, "BROADCAST_TOKENS", 3)
+    test_heuristics(spark, 0)
+
+
+@pytest.mark.parametrize("frequent", [2, 1_000])
+def test_one_phrase_in_half_of_all_rows_is_dealt_evenly(spark, monkeypatch, frequent):
+    """Made-up sentences, without adaptive execution and automatic broadcasts."""
+    monkeypatch.setattr(LX, "FREQUENT", frequent)
+    rows = [(i, "Very good, thanks" if i % 2 else f"Point {i} is bad" if i % 3 else None) for i in range(8_000)]
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        scored = LX.score_sentences(spark.createDataFrame(rows, "id int, sentence string"),
+                                    spark.createDataFrame(LEXICON, "token string, valence double"))
+        got = scored.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tasks = Counter(r.task for r in got)
+    assert max(tasks.values()) < 2 * sorted(tasks.values())[len(tasks) // 2]
+    signs = {r.id: r.lexicon_label for r in got}
+    assert signs == {i: "neutral" if s is None else "positive" if i % 2 else "negative" for i, s in rows}
