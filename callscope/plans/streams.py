@@ -1,4 +1,4 @@
-"""Streaming jobs: incremental call ingestion and weekly sentiment."""
+"""Streaming jobs: incremental call ingestion, weekly sentiment and account alerts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.session import run_dir
 from callscope.sources.tables import table_path
+from callscope.streaming import alerts as AL
 from callscope.streaming import ingest as ING
 
 
@@ -34,3 +35,13 @@ def weekly_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
     q = ING.start_weekly_sentiment(spark, table, out, os.path.join(base, "checkpoints", "weekly"))
     q.awaitTermination()
     return ING.current_weekly(spark, out)
+
+
+def account_alert_stream(spark: SparkSession, root: str, limit: float = 3.0, n: int = 2) -> DataFrame:
+    """Run ingestion and keep accounts' calls by day; return the alerts on accounts
+    with ``n`` or more calls in a row that score below ``limit``."""
+    base = run_dir(spark, "account_alert_stream")
+    table = _ingest(spark, root, base)
+    days = os.path.join(base, "account_days")
+    AL.start_account_calls(spark, table, days, os.path.join(base, "checkpoints", "account_days")).awaitTermination()
+    return AL.current_alerts(spark, days, limit, n)

@@ -125,34 +125,42 @@ def start_call_ingest(spark: SparkSession, info_path: str, summaries_path: str,
     return writer.start()
 
 
+def read_call_stream(spark: SparkSession, calls_dir: str) -> DataFrame:
+    """The call table written by ``start_call_ingest``, as a stream."""
+    return spark.readStream.schema("meeting_id string, call_type string, customer_domain string, start_time timestamp, "
+                                   "sentiment_score double").parquet(calls_dir)
+
+
+def write_updates(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start writing the rows that each micro-batch changed to a folder of its own."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            os.path.join(out_dir, f"batch={batch_id}"))
+
+    writer = df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def latest_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The newest row per key of what ``write_updates`` wrote."""
+    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+    return spark.read.parquet(out_dir).withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
+
+
 def start_weekly_sentiment(spark: SparkSession, calls_dir: str, out_dir: str, checkpoint_dir: str,
                            available_now: bool = True, allowed_lateness: str | None = None):
     """Start the weekly aggregation over the streamed call table."""
-    from pyspark.sql.types import StructField, StructType, StringType, DoubleType, TimestampType
-    schema = StructType([StructField("meeting_id", StringType()), StructField("call_type", StringType()),
-                         StructField("customer_domain", StringType()), StructField("start_time", TimestampType()),
-                         StructField("sentiment_score", DoubleType())])
-    calls = spark.readStream.schema(schema).parquet(calls_dir).filter(F.col("start_time").isNotNull())
+    calls = read_call_stream(spark, calls_dir).filter(F.col("start_time").isNotNull())
     if allowed_lateness:
         calls = calls.withWatermark("start_time", allowed_lateness)
     # Weeks start on Monday: epoch-aligned 7-day windows shifted by 4 days.
     weekly = calls.groupBy("call_type", F.window("start_time", "7 days", "7 days", "4 days").alias("w")).agg(
         F.count(F.lit(1)).alias("n_calls"), F.avg("sentiment_score").alias("avg_score"))
-    weekly = weekly.select("call_type", F.col("w.start").alias("week_start"), "n_calls", "avg_score")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id}"))
-
-    writer = (weekly.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return write_updates(weekly.select("call_type", F.col("w.start").alias("week_start"), "n_calls", "avg_score"),
+                         out_dir, checkpoint_dir, available_now)
 
 
 def current_weekly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The weekly table as of the latest batch: the newest row per key."""
-    rows = spark.read.parquet(out_dir)
-    latest = Window.partitionBy("call_type", "week_start").orderBy(F.desc("batch_id"))
-    return (rows.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
-            .select("call_type", "week_start", "n_calls", "avg_score"))
+    """The weekly table as of the latest batch."""
+    return latest_rows(spark, out_dir, ["call_type", "week_start"]).select("call_type", "week_start", "n_calls", "avg_score")
