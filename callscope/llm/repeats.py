@@ -1,4 +1,4 @@
-"""Passages that an earlier document already holds, by suffix trees.
+"""Passages that an earlier document already holds, by sorted suffixes.
 
 A passage repeats where ``window`` words in a row also occur in a document with
 a smaller id.  The suffix of every word would be too much to group, so only
@@ -11,9 +11,9 @@ repeats that can exist are looked at:
    run, and the others lose theirs.  A passage shared by a third of the corpus
    thus comes down to one run.
 3. The distinct runs of a prefix group that several documents reach are
-   fetched with their words, and the group's suffixes form a subtree: sorted
-   suffixes, in which those that share ``window`` words or more hang below one
-   deep internal node.  Each node keeps its smallest id.  A group with more
+   fetched with their words, and the group's suffixes, each cut to ``window``
+   words, are sorted, so that equal ones stand together: a node.  Each node
+   keeps its smallest id.  A group with more
    than ``CROWD`` distinct runs is split by longer prefixes, of ``window``
    words, at which a node is a pre-aggregated minimum.
 4. A document may hold the same run several times.  Only its first place is
