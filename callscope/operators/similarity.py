@@ -1,98 +1,141 @@
-"""Similar calls, found by the rare terms that they must share.
+"""Similar calls, found by multiplying blocks of their TF-IDF vectors.
 
 The similarity of two calls is the sum, over shared terms, of the product of
-their TF-IDF weights.  A call that needs a similarity of at least ``floor``
-cannot reach it by common terms alone, if these add less even where the other
-call has their largest weight.  So only calls that share one of the remaining,
-rarer terms are ever paired, and no account or week is compared all against all.
+their TF-IDF weights.  Common terms link almost all calls, so pairs are never
+rows of a table: calls that may be compared meet in a task as sparse vectors,
+whose products are taken block by block, and each call leaves it with one row.
+An account or period with more than ``PART`` calls is cut into parts, and every
+part meets every other in a task of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.session import materialize
 
 NEAR = 1e-9
-
-
-def support_terms(calls: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Support calls with an account and a start time, and their terms as
-    ``(meeting_id, customer_domain, start_time, term, weight)``; both written once."""
-    tickets = materialize(calls.filter(
-        (F.col("call_type") == "support") & F.col("customer_domain").isNotNull() & F.col("start_time").isNotNull())
-        .select("meeting_id", "customer_domain", "start_time"), "tickets")
-    return tickets, materialize(weights.join(tickets, "meeting_id"), "ticket-terms")
-
-
-def needed_terms(terms: DataFrame, floor: Column) -> DataFrame:
-    """The rows of ``terms`` of which a call must share at least one with any
-    call as similar as ``floor``."""
-    # One row per vocabulary term.
-    common = terms.groupBy("term").agg(F.max("weight").alias("most"), F.count("*").alias("calls"))
-    first_common = Window.partitionBy("meeting_id").orderBy(F.desc("calls"), "term")
-    reach = F.sum(F.col("weight") * F.col("most")).over(first_common)
-    return terms.join(F.broadcast(common), "term").withColumn("reach", reach).filter(
-        F.col("reach") >= floor - NEAR).drop("most", "calls", "reach")
-
-
-def pair_similarity(pairs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Adds the exact ``similarity`` to ``pairs(meeting_id, other_id)``."""
-    whole = terms.groupBy("meeting_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("own"))
-    other = whole.select(F.col("meeting_id").alias("other_id"), F.col("own").alias("others"))
-    return pairs.join(whole, "meeting_id").join(other, "other_id").withColumn("similarity", F.aggregate(
-        F.map_entries("own"), F.lit(0.0),
-        lambda total, x: total + x["value"] * F.coalesce(F.try_element_at("others", x["key"]), F.lit(0.0)))).drop("own", "others")
-
-
-def _as_other(terms: DataFrame, *keys: str | Column) -> DataFrame:
-    return terms.select("term", *keys, F.col("meeting_id").alias("other_id"), F.col("start_time").alias("other_start"))
+PART = 8_192            # calls on each side of a task
+ROWS = 1_024            # calls on each side of a product
+CELLS = 4_000_000       # of a dense block, however many terms it has
+
+
+def support_vectors(calls: DataFrame, weights: DataFrame) -> DataFrame:
+    """Support calls with an account and a start time, each with its ``terms`` and their
+    ``weights`` (empty if it has none) and ``start`` in microseconds; written once."""
+    tickets = calls.filter(
+        (F.col("call_type") == "support") & F.col("customer_domain").isNotNull() & F.col("start_time").isNotNull()).select(
+        "meeting_id", "customer_domain", "start_time", F.unix_micros("start_time").alias("start"))
+    entries = weights.groupBy("meeting_id").agg(F.collect_list(F.struct("term", "weight")).alias("entries"))
+    return materialize(tickets.join(entries, "meeting_id", "left").select(
+        *tickets.columns, F.coalesce("entries.term", F.array().cast("array<string>")).alias("terms"),
+        F.coalesce("entries.weight", F.array().cast("array<double>")).alias("weights")), "ticket-vectors")
+
+
+def _meet(asked: DataFrame, others: DataFrame, within: str, whole: str):
+    """Groups in which every call of ``asked`` meets all of ``others`` with the same
+    ``within``; those with one value of ``whole`` stay together."""
+    parts = others.groupBy(within).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+
+    def part(column: str):
+        return F.pmod(F.xxhash64(column), F.col("parts")).cast("int")
+
+    keys = [within, "asked_part", "other_part"]
+    left = asked.join(parts, within).withColumn("asked_part", part("meeting_id")).withColumn("other_part", every)
+    right = others.join(parts, within).withColumn("other_part", part(whole)).withColumn("asked_part", every)
+    # Both sides may stem from one table, whose columns Spark tells apart only by an alias.
+    right = right.select(*[F.col(c).alias(c) for c in right.columns if c != "parts"])
+    return left.drop("parts").groupBy(*keys).cogroup(right.groupBy(*keys))
+
+
+def _products(asked: pd.DataFrame, others: pd.DataFrame, span: int | None = None) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Blocks of both sides with their similarities, -1 for a call that does not start
+    before the other one, or more than ``span`` earlier.  Both are ordered by ``start``."""
+    lengths = np.concatenate([asked["terms"].map(len), others["terms"].map(len)]).astype(int)
+    codes, terms = pd.factorize(np.concatenate([*asked["terms"], *others["terms"]]))
+    weights = np.concatenate([*asked["weights"], *others["weights"]])
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    rows = max(1, min(ROWS, CELLS // max(1, len(terms))))
+
+    def dense(first: int, last: int) -> np.ndarray:
+        block = np.zeros((last - first, len(terms)))
+        entries = slice(ends[first], ends[last])
+        block[np.repeat(np.arange(last - first), lengths[first:last]), codes[entries]] = weights[entries]
+        return block
+
+    at, starts = asked["start"].to_numpy(), others["start"].to_numpy()
+    for a in range(0, len(at), rows):
+        mine = slice(a, min(a + rows, len(at)))
+        low = 0 if span is None else np.searchsorted(starts, at[a] - span)
+        high = np.searchsorted(starts, at[mine.stop - 1])
+        left = dense(a, mine.stop) if low < high else None
+        for b in range(low, high, rows):
+            theirs = slice(b, min(b + rows, high))
+            ago = at[mine, None] - starts[theirs]
+            counts = (ago > 0) if span is None else (ago > 0) & (ago <= span)
+            yield mine, theirs, np.where(counts, left @ dense(len(at) + b, len(at) + theirs.stop).T, -1.0)
 
 
 def repeat_tickets(calls: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per support call, the most similar earlier support call of its account.
-
-    A first, safe guess of the similarity comes from the last calls before it
-    that hold its terms; only calls that can beat it are looked at."""
-    tickets, terms = support_terms(calls, weights)
-    # Guesses do not cross months, which splits a large account's common terms.
-    before = Window.partitionBy("customer_domain", "term", F.trunc("start_time", "month")).orderBy("start_time", "meeting_id")
-    last = terms.withColumn("last", F.lag(F.struct("meeting_id", "start_time", "weight")).over(before))
-    floors = (last.filter("last.start_time < start_time")
-              .groupBy("meeting_id", F.col("last.meeting_id").alias("other_id"))
-              .agg(F.sum(F.col("weight") * F.col("last.weight")).alias("floor"))
-              .groupBy("meeting_id").agg(F.max("floor").alias("floor")))
-    asked = needed_terms(terms.join(floors, "meeting_id", "left"), F.coalesce("floor", F.lit(0.0)))
-    pairs = (asked.join(_as_other(terms, "customer_domain"), ["customer_domain", "term"])
-             .filter("other_start < start_time").select("meeting_id", "other_id").distinct())
-    best = pair_similarity(pairs, terms).groupBy("meeting_id").agg(F.max(F.struct("similarity", "other_id")).alias("best"))
-    # A call that shares no term with an earlier one has similarity 0 to all of them, the account's first included.
-    first = tickets.groupBy("customer_domain").agg(F.min(F.struct("start_time", "meeting_id")).alias("first"))
-    later = F.col("first.start_time") < F.col("start_time")
-    return tickets.join(best, "meeting_id", "left").join(first, "customer_domain").select(
-        "meeting_id", "customer_domain",
-        F.coalesce("best.other_id", F.when(later, F.col("first.meeting_id"))).alias("earlier_meeting_id"),
-        F.coalesce("best.similarity", F.when(later, 0.0)).alias("similarity"))
+    """Per support call, the most similar earlier support call of its account."""
+    tickets = support_vectors(calls, weights)
+
+    def likest(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        asked, others = asked.sort_values("start"), others.sort_values("start")
+        most, which = np.full(len(asked), -1.0), np.zeros(len(asked), int)
+        for mine, theirs, similarity in _products(asked, others):
+            best = similarity.argmax(axis=1)
+            found = similarity[np.arange(len(best)), best]
+            better = found > most[mine]
+            most[mine], which[mine] = np.where(better, found, most[mine]), np.where(better, best + theirs.start, which[mine])
+        return pd.DataFrame({"meeting_id": asked["meeting_id"].to_numpy(), "similarity": most,
+                             "other_id": others["meeting_id"].to_numpy()[which]})[most >= 0]
+
+    vectors = tickets.select("meeting_id", "customer_domain", "start", "terms", "weights")
+    best = (_meet(vectors, vectors, "customer_domain", "meeting_id")
+            .applyInPandas(likest, "meeting_id string, similarity double, other_id string")
+            .groupBy("meeting_id").agg(F.max(F.struct("similarity", "other_id")).alias("best")))
+    return tickets.join(best, "meeting_id", "left").select(
+        "meeting_id", "customer_domain", F.col("best.other_id").alias("earlier_meeting_id"), F.col("best.similarity").alias("similarity"))
 
 
 def issue_spread(calls: DataFrame, weights: DataFrame, days: int = 7, least: float = 0.3) -> DataFrame:
     """Per support call, the support calls of other accounts in the ``days``
     before it with a similarity of ``least`` (above 0) or more: their number,
     their accounts, and when the first of them began."""
-    tickets, terms = support_terms(calls, weights)
+    tickets = support_vectors(calls, weights)
     span = days * 86_400_000_000
-    terms = terms.withColumn("period", F.floor(F.unix_micros("start_time") / span))
-    asked = needed_terms(terms, F.lit(least)).withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
-    others = _as_other(terms, "period", F.col("customer_domain").alias("other_domain"))
-    pairs = (asked.join(others, ["term", "period"])
-             .filter((F.col("other_start") < F.col("start_time")) & (F.col("other_domain") != F.col("customer_domain"))
-                     & (F.unix_micros("start_time") - F.unix_micros("other_start") <= span))
-             .groupBy("meeting_id", "other_id").agg(F.first("other_domain").alias("domain"), F.first("other_start").alias("start")))
-    similar = pair_similarity(pairs, terms).filter(F.col("similarity") >= least - NEAR)
-    # By account first, so that a widespread issue is counted in parts.
-    found = (similar.groupBy("meeting_id", "domain").agg(F.count("*").alias("n"), F.min("start").alias("start"))
-             .groupBy("meeting_id").agg(F.sum("n").alias("n_similar"), F.count("*").alias("n_accounts"), F.min("start").alias("first_seen")))
+
+    def spread(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        asked, others = asked.sort_values("start"), others.sort_values("start")
+        accounts = pd.factorize(pd.concat([others["customer_domain"], asked["customer_domain"]]))[0]
+        theirs_of, own = accounts[:len(others)], accounts[len(others):]
+        n, first = np.zeros(len(asked), int), np.full(len(asked), np.iinfo(int).max)
+        seen = np.zeros((len(asked), theirs_of.max() + 1), bool)
+        for mine, theirs, similarity in _products(asked, others, span):
+            similar = (similarity >= least - NEAR) & (own[mine, None] != theirs_of[theirs])
+            n[mine] += similar.sum(axis=1)
+            row, other = np.nonzero(similar)
+            seen[row + mine.start, theirs_of[theirs][other]] = True
+            earliest = others["start"].to_numpy()[theirs][similar.argmax(axis=1)]
+            first[mine] = np.where(similar.any(axis=1), np.minimum(first[mine], earliest), first[mine])
+        return pd.DataFrame({"meeting_id": asked["meeting_id"].to_numpy(), "n_similar": n,
+                             "n_accounts": seen.sum(axis=1), "first": first})[n > 0]
+
+    period = F.floor(F.col("start") / span)
+    vectors = tickets.drop("start_time").withColumn("period", period)
+    others = vectors.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    # All calls of an account in a period meet a call in one task, so accounts are counted once.
+    found = (_meet(vectors, others, "period", "customer_domain")
+             .applyInPandas(spread, "meeting_id string, n_similar long, n_accounts long, first long")
+             .groupBy("meeting_id").agg(F.sum("n_similar").alias("n_similar"), F.sum("n_accounts").alias("n_accounts"),
+                                        F.timestamp_micros(F.min("first")).alias("first_seen")))
     none = F.lit(0).cast("long")
     return tickets.join(found, "meeting_id", "left").select(
         "meeting_id", "customer_domain", "start_time", F.coalesce("n_similar", none).alias("n_similar"),
