@@ -31,3 +31,13 @@ def test_spread_counts_every_match_once(inputs, least):
         found = [o for o in CALLS if o[2] != c[2] and dt.timedelta(0) < c[3] - o[3] <= dt.timedelta(days=2) and likeness(c, o) >= least - 1e-9]
         want[c[0]] = (len(found), len({o[2] for o in found}), min((o[3] for o in found), default=None))
     assert {r.meeting_id: tuple(r)[3:] for r in SI.issue_spread(*inputs, days=2, least=least).collect()} == want
+
+
+def test_most_similar_call_of_a_large_account(inputs):
+    got = {r.meeting_id: r for r in SI.repeat_tickets(*inputs).collect()}
+    assert len(got) == len(CALLS)
+    for c in CALLS:
+        earlier = {o[0]: likeness(c, o) for o in CALLS if o[2] == c[2] and o[3] < c[3]}
+        row = got[c[0]]
+        assert row.similarity == (pytest.approx(max(earlier.values())) if earlier else None)
+        assert earlier.get(row.earlier_meeting_id) == row.similarity if not earlier else earlier[row.earlier_meeting_id] == pytest.approx(row.similarity)
