@@ -102,3 +102,11 @@ def test_one_phrase_in_half_of_all_rows_is_dealt_evenly(spark, monkeypatch, freq
     assert max(tasks.values()) < 2 * sorted(tasks.values())[len(tasks) // 2]
     signs = {r.id: r.lexicon_label for r in got}
     assert signs == {i: "neutral" if s is None else "positive" if i % 2 else "negative" for i, s in rows}
+
+
+def test_sentences_are_scored_where_they_are(spark):
+    df = spark.range(50).selectExpr("id", "concat('Point ', id, ' is very good') AS sentence")
+    scored = LX.score_sentences(df, spark.createDataFrame(LEXICON, "token string, valence double"))
+    plan = scored.filter("lexicon_label IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and plan.count("ArrowEvalPython") == 1
+    assert [r.lexicon_score for r in scored.collect()] == pytest.approx([_c(1.9 + 0.293)] * 50)
