@@ -1,4 +1,4 @@
-"""Lexicon sentiment heuristics on made-up sentences and a made-up lexicon."""
+", ""Lexicon sentiment heuristics on made-up sentences and a made-up lexicon."""
 
 import math
 from collections import Counter
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.operators import lexicon as LX
+from callscope.plans import sentiment
 
 LEXICON = [("good", 1.9), ("bad", -2.5), ("great", 3.1), (":)", 2.0), ("thanks!", 0.2), ("thanks", 1.9)]
 
@@ -36,7 +37,7 @@ CASES = [
     ("thanks!", _c(0.2 + 0.292)),
     ("Thanks, team", _c(1.9)),
     ("nothing here!!!", 0.0),
-    ("", 0.0),
+    (", ", 0.0),
     (None, 0.0),
 ]
 
@@ -84,7 +85,7 @@ def test_large_lexicon_gives_the_same_scores(spark, monkeypatch):
 
 @pytest.mark.parametrize("frequent", [2, 1_000])
 def test_one_phrase_in_half_of_all_rows_is_dealt_evenly(spark, monkeypatch, frequent):
-    """Made-up sentences, without adaptive execution and automatic broadcasts."""
+    ", ""Made-up sentences, without adaptive execution and automatic broadcasts."""
     monkeypatch.setattr(LX, "FREQUENT", frequent)
     rows = [(i, "Very good, thanks" if i % 2 else f"Point {i} is bad" if i % 3 else None) for i in range(8_000)]
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -110,3 +111,13 @@ def test_sentences_are_scored_where_they_are(spark):
     plan = scored.filter("lexicon_label IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan and plan.count("ArrowEvalPython") == 1
     assert [r.lexicon_score for r in scored.collect()] == pytest.approx([_c(1.9 + 0.293)] * 50)
+
+
+SENTENCE_JOBS = ["lexicon_sentiment"]
+
+
+@pytest.mark.parametrize("job", SENTENCE_JOBS)
+def test_jobs_never_shuffle_sentences(spark, data_dir, job):
+    plan = getattr(sentiment, job)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scored = plan[plan.index("ArrowEvalPython"):].split("ReadSchema")[0]
+    assert "Exchange" not in scored and "Join" not in scored
