@@ -1,4 +1,4 @@
-", ", "Lexicon sentiment heuristics on made-up sentences and a made-up lexicon.", ""
+", ", "Lexicon sentiment heuristics on made-up sentences and a made-up lexicon.", ", "
 
 import math
 from collections import Counter
@@ -85,7 +85,7 @@ def test_large_lexicon_gives_the_same_scores(spark, monkeypatch):
 
 @pytest.mark.parametrize("frequent", [2, 1_000])
 def test_one_phrase_in_half_of_all_rows_is_dealt_evenly(spark, monkeypatch, frequent):
-    ", ", "Made-up sentences, without adaptive execution and automatic broadcasts.", ""
+    ", ", "Made-up sentences, without adaptive execution and automatic broadcasts.", ", "
     monkeypatch.setattr(LX, "FREQUENT", frequent)
     rows = [(i, "Very good, thanks" if i % 2 else f"Point {i} is bad" if i % 3 else None) for i in range(8_000)]
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -113,7 +113,7 @@ def test_sentences_are_scored_where_they_are(spark):
     assert [r.lexicon_score for r in scored.collect()] == pytest.approx([_c(1.9 + 0.293)] * 50)
 
 
-SENTENCE_JOBS = ["lexicon_sentiment", "call_lexicon_score", "sentiment_correlation"]
+SENTENCE_JOBS = ["lexicon_sentiment", "call_lexicon_score", "sentiment_correlation", "agreement_rate"]
 
 
 @pytest.mark.parametrize("job", SENTENCE_JOBS)
