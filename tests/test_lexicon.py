@@ -113,7 +113,7 @@ def test_sentences_are_scored_where_they_are(spark):
     assert [r.lexicon_score for r in scored.collect()] == pytest.approx([_c(1.9 + 0.293)] * 50)
 
 
-SENTENCE_JOBS = ["lexicon_sentiment", "call_lexicon_score", "sentiment_correlation", "agreement_rate"]
+SENTENCE_JOBS = ["lexicon_sentiment", "call_lexicon_score", "sentiment_correlation", "agreement_rate", "lexicon_label_shares"]
 
 
 @pytest.mark.parametrize("job", SENTENCE_JOBS)
