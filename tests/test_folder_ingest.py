@@ -33,3 +33,13 @@ def test_each_folder_is_read_once(spark, tmp_path):
         ("a b+c", 0), ("a b+c", 0), ("second", 1)]
     assert [(r.folder_id, r.file) for r in deliveries.delivered(spark, out, "quarantine").collect()] == [("second", "meeting-info.json")]
     assert deliveries.delivered(spark, out, "meeting_info").count() == 1
+
+
+def test_many_small_files_make_few_table_files(spark, tmp_path):
+    """Made-up calls; the files of a table do not grow in number with those delivered."""
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for i in range(200):
+        add(landing, f"call{i}", meeting_info={"title": f"Call {i}"})
+    deliveries.ingest(spark, str(landing), out)
+    assert len(list((tmp_path / "out" / "tables" / "meeting_info").glob("batch=*/*.parquet"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert deliveries.delivered(spark, out, "meeting_info").count() == 200
