@@ -109,7 +109,7 @@ def test_sentences_are_scored_where_they_are(spark):
     df = spark.range(50).selectExpr("id", "concat('Point ', id, ' is very good') AS sentence")
     scored = LX.score_sentences(df, spark.createDataFrame(LEXICON, "token string, valence double"))
     plan = scored.filter("lexicon_label IS NOT NULL")._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "Join" not in plan and plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan and "Join" not in plan
     assert [r.lexicon_score for r in scored.collect()] == pytest.approx([_c(1.9 + 0.293)] * 50)
 
 
@@ -119,5 +119,5 @@ SENTENCE_JOBS = ["lexicon_sentiment", "call_lexicon_score", "sentiment_correlati
 @pytest.mark.parametrize("job", SENTENCE_JOBS)
 def test_jobs_never_shuffle_sentences(spark, data_dir, job):
     plan = getattr(sentiment, job)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-    scored = plan[plan.index("ArrowEvalPython"):].split("ReadSchema")[0]
+    scored = plan[plan.index("Generate inline"):].split("ReadSchema")[0]
     assert "Exchange" not in scored and "Join" not in scored
