@@ -1,21 +1,26 @@
 """Commitments and the later calls in which they come up again.
 
 An action item is linked to the first later call of its account that has a task
-or key moment of similar wording.  Equal wordings are compared once per account,
-and only with those that share one of their rarest words: two sets of words that
-overlap enough must share one of these.
+or key moment of similar wording.  The texts of an account meet in a task, where
+blocks of items are compared with later and later texts until each has its call,
+so pairs of texts are never rows of a table.  An account with more than ``PART``
+texts is cut into parts, and every part meets every other in a task of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.actions import item_owners, item_task
+from callscope.operators.similarity import meet
 from callscope.operators.vectors import TOKEN_PATTERN
 from callscope.session import materialize
 
-WORDING = ["customer_domain", "words"]
+PART = 65_536           # texts on each side of a task
+ROWS = 512              # texts on each side of a comparison
 
 
 def wordings(calls: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -32,25 +37,46 @@ def wordings(calls: DataFrame, stop_words: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(stops)).select(*call, "item_index", "item", F.sort_array(words).alias("words"))
 
 
-def similar_wordings(asked: DataFrame, others: DataFrame, least: float) -> DataFrame:
-    """``(customer_domain, words, other_words, likeness)`` for all distinct wordings
-    of an account whose shared words are at least ``least`` of all their words."""
-    both = materialize(asked.select(*WORDING, F.lit(True).alias("asked")).unionByName(
-        others.select(*WORDING, F.lit(False).alias("asked"))).filter(F.size("words") > 0)
-        .groupBy(*WORDING).agg(F.bool_or("asked").alias("asked"), F.bool_or(~F.col("asked")).alias("other")), "wordings")
-    each = both.select("*", F.explode("words").alias("word"))
-    rare_first = Window.partitionBy(*WORDING).orderBy("uses", "word")
-    # A set that overlaps in enough words cannot miss all of the first size - ceil(least * size) + 1.
-    needed = F.size("words") - F.ceil(F.size("words") * least - 1e-9) + 1
-    rare = each.join(each.groupBy("word").agg(F.count("*").alias("uses")), "word").withColumn(
-        "place", F.row_number().over(rare_first)).filter(F.col("place") <= needed)
-    mine = rare.filter("asked").select("customer_domain", "word", "words")
-    theirs = rare.filter("other").select("customer_domain", "word", F.col("words").alias("other_words"))
-    pairs = mine.join(theirs, ["customer_domain", "word"]).filter(
-        (F.size("words") >= F.size("other_words") * least) & (F.size("other_words") >= F.size("words") * least))
-    shared = F.size(F.array_intersect("words", "other_words"))
-    return pairs.select("customer_domain", "words", "other_words").distinct().withColumn(
-        "likeness", shared / (F.size("words") + F.size("other_words") - shared)).filter(F.col("likeness") >= least)
+def _first_similar(asked: pd.DataFrame, others: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Rows of ``asked`` with the first later call of ``others`` that has a similar text,
+    and the largest likeness to a text of that call."""
+    asked = asked.sort_values("start_time", ignore_index=True)
+    others = others.sort_values(["start_time", "meeting_id"], na_position="first", ignore_index=True)
+    at, starts = asked["start_time"].to_numpy(), others["start_time"].to_numpy()
+    calls = others.groupby(["start_time", "meeting_id"], dropna=False, sort=False).ngroup().to_numpy()
+    sizes, other_sizes = (side["words"].map(len).to_numpy() for side in (asked, others))
+    codes, words = pd.factorize(np.concatenate([*asked["words"], *others["words"]]))
+    ends, other_ends = np.r_[0, sizes.cumsum()], sizes.sum() + np.r_[0, other_sizes.cumsum()]
+    found, likeness = np.full(len(asked), -1), np.zeros(len(asked))
+    column = np.full(len(words), -1)
+
+    def dense(first: int, last: int, ends: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+        at_word = column[codes[ends[first]:ends[last]]]
+        block = np.zeros((last - first, width), np.float32)
+        block[np.repeat(np.arange(last - first), sizes[first:last])[at_word >= 0], at_word[at_word >= 0]] = 1
+        return block
+
+    for a in range(0, len(asked), ROWS):
+        rows = np.arange(a, min(a + ROWS, len(asked)))
+        # Only words of these rows can be shared.
+        used = np.unique(codes[ends[a]:ends[rows[-1] + 1]])
+        column[used] = np.arange(len(used))
+        mine = dense(a, rows[-1] + 1, ends, sizes, len(used))
+        b = np.searchsorted(starts, at[a], "right")
+        while len(rows) and b < len(others):
+            # All texts of a call are compared at once.
+            end = np.searchsorted(calls, calls[min(b + ROWS, len(others)) - 1], "right")
+            shared = (mine[rows - a] @ dense(b, end, other_ends, other_sizes, len(used)).T).astype(float)
+            alike = shared / (sizes[rows, None] + other_sizes[b:end] - shared)
+            alike[(alike < least) | (starts[b:end] <= at[rows, None])] = 0
+            first = (alike > 0).argmax(axis=1)
+            hit = alike[np.arange(len(rows)), first] > 0
+            same_call = calls[b:end] == calls[b + first[hit], None]
+            found[rows[hit]], likeness[rows[hit]] = b + first[hit], np.where(same_call, alike[hit], 0).max(axis=1)
+            rows, b = rows[~hit], end
+        column[used] = -1
+    later = others.loc[found[found >= 0], ["start_time", "meeting_id"]].to_numpy()
+    return asked[found >= 0].assign(later_start=later[:, 0], later_id=later[:, 1], likeness=likeness[found >= 0])
 
 
 def commitment_links(calls: DataFrame, stop_words: DataFrame, least: float = 0.5) -> DataFrame:
@@ -59,19 +85,22 @@ def commitment_links(calls: DataFrame, stop_words: DataFrame, least: float = 0.5
     must be above 0.  ``item`` is the entry as it was written."""
     texts = materialize(wordings(calls, stop_words), "call-wordings")
     items = texts.filter("item_index IS NOT NULL")
-    alike = similar_wordings(items, texts, least)
     at = ["customer_domain", "words", "start_time"]
-    held = texts.select("customer_domain", F.col("words").alias("other_words"), "start_time", "meeting_id").distinct()
+    worded = texts.filter(F.size("words") > 0).withColumn("start_time", F.unix_micros("start_time"))
+    asked = worded.filter("item_index IS NOT NULL").select(*at).distinct()
+    others = worded.select(*at, "meeting_id").distinct()
+
+    def first_similar(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        return _first_similar(asked, others, least)[[*at, "later_start", "later_id", "likeness"]]
+
     # Of all calls that start at one moment the smallest id counts, with its likest text.
-    taken_up = (held.join(alike, ["customer_domain", "other_words"]).groupBy(*at, "meeting_id").agg(F.max("likeness").alias("likeness"))
-                .groupBy(*at).agg(F.min(F.struct("meeting_id", "likeness")).alias("call")))
-    # One row per wording and moment, so what follows is strictly later.
-    moments = items.select(*at).distinct().join(taken_up, at, "full")
-    later = F.last("call", ignorenulls=True).over(
-        Window.partitionBy("customer_domain", "words").orderBy(F.desc("start_time")).rowsBetween(Window.unboundedPreceding, -1))
-    return items.join(moments.select(*at, later.alias("later")), at, "left").select(
+    later = (meet(asked, others, "customer_domain", "meeting_id", "words", PART).applyInPandas(
+        first_similar, "customer_domain string, words array<string>, start_time long, later_start long, later_id string, likeness double")
+        .groupBy(*at).agg(F.min(F.struct("later_start", "later_id", "likeness")).alias("later"))
+        .withColumn("start_time", F.timestamp_micros("start_time")))
+    return items.join(later, at, "left").select(
         "meeting_id", "item_index", "item", "customer_domain", "start_time",
-        F.col("later.meeting_id").alias("later_meeting_id"), F.col("later.likeness").alias("likeness"))
+        F.col("later.later_id").alias("later_meeting_id"), F.col("later.likeness").alias("likeness"))
 
 
 def commitments_by_owner(links: DataFrame, calls: DataFrame) -> DataFrame:

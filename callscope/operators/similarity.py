@@ -37,17 +37,18 @@ def support_vectors(calls: DataFrame, weights: DataFrame) -> DataFrame:
         F.coalesce("entries.weight", F.array().cast("array<double>")).alias("weights")), "ticket-vectors")
 
 
-def _meet(asked: DataFrame, others: DataFrame, within: str, whole: str):
-    """Groups in which every call of ``asked`` meets all of ``others`` with the same
-    ``within``; those with one value of ``whole`` stay together."""
-    parts = others.groupBy(within).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+def meet(asked: DataFrame, others: DataFrame, within: str, whole: str, dealt: str = "meeting_id", most: int | None = None):
+    """Groups in which every row of ``asked`` meets all of ``others`` with the same
+    ``within``; those with one value of ``whole`` stay together.  ``asked`` is dealt by
+    ``dealt``, and a group with more than ``most`` (``PART``) rows is cut into parts."""
+    parts = others.groupBy(within).agg(F.ceil(F.count("*") / (most or PART)).cast("int").alias("parts"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
     def part(column: str):
         return F.pmod(F.xxhash64(column), F.col("parts")).cast("int")
 
     keys = [within, "asked_part", "other_part"]
-    left = asked.join(parts, within).withColumn("asked_part", part("meeting_id")).withColumn("other_part", every)
+    left = asked.join(parts, within).withColumn("asked_part", part(dealt)).withColumn("other_part", every)
     right = others.join(parts, within).withColumn("other_part", part(whole)).withColumn("asked_part", every)
     # Both sides may stem from one table, whose columns Spark tells apart only by an alias.
     right = right.select(*[F.col(c).alias(c) for c in right.columns if c != "parts"])
@@ -98,7 +99,7 @@ def repeat_tickets(calls: DataFrame, weights: DataFrame) -> DataFrame:
                              "other_id": others["meeting_id"].to_numpy()[which]})[most >= 0]
 
     vectors = tickets.select("meeting_id", "customer_domain", "start", "terms", "weights")
-    best = (_meet(vectors, vectors, "customer_domain", "meeting_id")
+    best = (meet(vectors, vectors, "customer_domain", "meeting_id")
             .applyInPandas(likest, "meeting_id string, similarity double, other_id string")
             .groupBy("meeting_id").agg(F.max(F.struct("similarity", "other_id")).alias("best")))
     return tickets.join(best, "meeting_id", "left").select(
@@ -132,7 +133,7 @@ def issue_spread(calls: DataFrame, weights: DataFrame, days: int = 7, least: flo
     vectors = tickets.drop("start_time").withColumn("period", period)
     others = vectors.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
     # All calls of an account in a period meet a call in one task, so accounts are counted once.
-    found = (_meet(vectors, others, "period", "customer_domain")
+    found = (meet(vectors, others, "period", "customer_domain")
              .applyInPandas(spread, "meeting_id string, n_similar long, n_accounts long, first long")
              .groupBy("meeting_id").agg(F.sum("n_similar").alias("n_similar"), F.sum("n_accounts").alias("n_accounts"),
                                         F.timestamp_micros(F.min("first")).alias("first_seen")))
