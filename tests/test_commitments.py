@@ -43,3 +43,10 @@ def test_first_similar_call_of_a_large_account(inputs, least):
     want = {(c[0], i): first_similar(c, item, least) for c in CALLS for i, item in enumerate(c[3])}
     got = {(r.meeting_id, r.item_index): (r.later_meeting_id, r.likeness) for r in CM.commitment_links(*inputs, least).collect()}
     assert got == want and any(o for o, _ in want.values())
+
+
+def test_balance_of_owners_in_a_large_account(inputs):
+    last = {account: max(c[2] for c in CALLS if c[1] == account) for _, account, *_ in CALLS}
+    got = {r.owner: (r.n_items, r.n_due, r.n_taken_up) for r in CM.commitments_by_owner(CM.commitment_links(*inputs), inputs[0]).collect()}
+    assert got == {owner: (60, sum(c[2] < last[c[1]] for c in CALLS), sum(first_similar(c, c[3][i], 0.5)[0] is not None for c in CALLS))
+                   for i, owner in enumerate(("Ada", "Noor"))}
